@@ -64,6 +64,18 @@ def min_pos_value(reg: DataFrame) -> int:
     return 0 if v is None else int(v)
 
 
+def table_stats(reg: DataFrame) -> tuple[int, int]:
+    """``(top, next_id)`` in one pass: the smallest pos (0 when empty) and next free id."""
+    row = reg.agg(F.min("pos").alias("p"), F.max("id").alias("i")).first()
+    top = 0 if row["p"] is None else int(row["p"])
+    return top, max(int(row["i"] or 0), 0) + 1
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    return df.checkpoint(eager=True)
+
+
 def display_order(reg: DataFrame) -> DataFrame:
     """Each row with its dense 0-based rank in ascending ``pos``."""
     return dense_index(reg, ["pos"])
@@ -259,8 +271,7 @@ def apply_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, Data
                             ["batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
     dup_new = _reject(free.join(winners.select("change_seq"), "change_seq", "left_anti"),
                       F.lit("duplicate_cpf"))
-    base = next_id_value(table)
-    top = min_pos_value(table)
+    top, base = table_stats(table)
     new_rows = dense_index(winners, ["change_seq"], "_k").select(
         (F.lit(top) - 1 - F.col("_k")).alias("pos"), (F.lit(base) + F.col("_k")).alias("id"),
         *REGISTRY_FIELDS, "change_seq")
@@ -276,7 +287,7 @@ def apply_change_batch(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
     ``change_seq`` of the change that last wrote each row) and the rejects
     ``(change_seq, batch_no, op, reason)``.
     """
-    ch = checked_changes(batch)
+    ch = materialize(checked_changes(batch))
     last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
     if last_clear is not None:
         table = table.limit(0)
@@ -285,6 +296,7 @@ def apply_change_batch(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
     bad_op = _reject(ch.filter(~F.col("op").isin(CHANGE_OPS)), F.lit("op"))
     t1 = delete_by_id(table, ch.filter(F.col("op") == "delete"))
     t2, edit_rejects = apply_edits(t1, ch.filter(F.col("op") == "edit"))
+    t2 = materialize(t2)
     t3, insert_rejects = apply_inserts(t2, ch.filter(F.col("op") == "insert"))
     return t3, bad_op.unionByName(edit_rejects).unionByName(insert_rejects)
 
