@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ficharia.functions import text as T
 from ficharia.operators.numbering import dense_index
+from ficharia.session import materialize
 from ficharia.operators.requests import (
     ARRIVAL, ENTRY_FIELDS, KEY, REGISTRY_FIELDS, checked_requests, entry_reason,
     single_line, stored_fields,
@@ -59,21 +60,14 @@ def next_id_value(reg: DataFrame) -> int:
     return int(next_id(reg).first()["next_id"])
 
 
-def min_pos_value(reg: DataFrame) -> int:
-    v = reg.agg(F.min("pos")).first()[0]
-    return 0 if v is None else int(v)
+def scalars(df: DataFrame, **aggs: Column) -> DataFrame:
+    """A one-row global aggregate, keyed for ``attach``."""
+    return df.agg(*[v.alias(k) for k, v in aggs.items()]).withColumn("_one", F.lit(0))
 
 
-def table_stats(reg: DataFrame) -> tuple[int, int]:
-    """``(top, next_id)`` in one pass: the smallest pos (0 when empty) and next free id."""
-    row = reg.agg(F.min("pos").alias("p"), F.max("id").alias("i")).first()
-    top = 0 if row["p"] is None else int(row["p"])
-    return top, max(int(row["i"] or 0), 0) + 1
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row (broadcast of one row)."""
+    return df.withColumn("_one", F.lit(0)).join(F.broadcast(one_row), "_one").drop("_one")
 
 
 def display_order(reg: DataFrame) -> DataFrame:
@@ -221,46 +215,48 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFram
     An edit must pass the entry checks and its CPF may be held by no row of
     another id. Per id the last passing edit stays, then per CPF the earliest.
     It replaces the row with its id and the smallest ``pos`` in place, or is
-    prepended (later edits on top) when no row has the id. The result keeps
-    ``change_seq`` of the edit applied to each row (null when untouched).
+    prepended (later edits on top) when no row has the id. Prepended rows take
+    positions ``top - 1 - (change_seq - first change_seq)``: ordered, with gaps,
+    so no ranking pass is needed. The result keeps ``change_seq`` of the edit
+    applied to each row (null when untouched).
     """
     bad = _reject(edits.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (edits.filter(F.col("reason").isNull())
                .select("change_seq", "batch_no", "op", "id", *stored_fields("_l_")))
-    holders = cpf_holders(table)
-    ok = ok.join(holders, "cpf", "left")
+    ok = ok.join(cpf_holders(table), "cpf", "left")
     conflict = F.coalesce(held_by_other(F.col("id")), F.lit(False))
     dup_held = _reject(ok.filter(conflict), F.lit("duplicate_cpf"))
     ok = ok.filter(~conflict).select("change_seq", "batch_no", "op", "id", *REGISTRY_FIELDS)
-    carry = ["batch_no", "op", *REGISTRY_FIELDS]
-    latest = last_per_key(ok, "id", ["change_seq"], carry)
+    latest = last_per_key(ok, "id", ["change_seq"], ["batch_no", "op", *REGISTRY_FIELDS])
     winners = first_per_key(latest, "cpf", ["change_seq"],
                             ["id", "batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
     dup_edits = _reject(latest.join(winners.select("change_seq"), "change_seq", "left_anti"),
                         F.lit("duplicate_cpf"))
 
-    first_rows = table.groupBy("id").agg(F.min("pos").alias("pos"))
+    first_rows = table.groupBy("id").agg(F.min("pos").alias("_first_pos"))
     placed = winners.join(first_rows, "id", "left")
-    in_place = placed.filter(F.col("pos").isNotNull())
-    on_top = placed.filter(F.col("pos").isNull())
-
-    replaced = in_place.select("pos", *[F.col(c).alias("_e_" + c) for c in ["id", *REGISTRY_FIELDS]],
-                               "change_seq")
+    replaced = placed.filter(F.col("_first_pos").isNotNull()).select(
+        F.col("_first_pos").alias("pos"), *[F.col(c).alias("_e_" + c) for c in ["id", *REGISTRY_FIELDS]],
+        "change_seq")
     t = table.join(replaced, "pos", "left").select(
         "pos",
         *[F.when(F.col("change_seq").isNotNull(), F.col("_e_" + c)).otherwise(F.col(c)).alias(c)
           for c in ["id", *REGISTRY_FIELDS]],
         "change_seq")
-
-    top = min_pos_value(table)
-    prepended = dense_index(on_top, ["change_seq"], "_k").select(
-        (F.lit(top) - 1 - F.col("_k")).alias("pos"), "id", *REGISTRY_FIELDS, "change_seq")
-    result = t.unionByName(prepended)
-    return result, bad.unionByName(dup_held).unionByName(dup_edits)
+    stats = scalars(table, _top=F.coalesce(F.min("pos"), F.lit(0)))
+    first_seq = scalars(edits, _c0=F.min("change_seq"))
+    prepended = attach(attach(placed.filter(F.col("_first_pos").isNull()), stats), first_seq).select(
+        (F.col("_top") - 1 - (F.col("change_seq") - F.col("_c0"))).alias("pos"),
+        "id", *REGISTRY_FIELDS, "change_seq")
+    return t.unionByName(prepended), bad.unionByName(dup_held).unionByName(dup_edits)
 
 
 def apply_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Prepend passing inserts with CPFs unused in ``table``; returns (table, rejects)."""
+    """Prepend passing inserts with CPFs unused in ``table``; returns (table, rejects).
+
+    The k-th winning insert (by change_seq) gets id ``next_id + k - 1``;
+    newer inserts go higher.
+    """
     bad = _reject(inserts.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (inserts.filter(F.col("reason").isNull())
                  .select("change_seq", "batch_no", "op", *stored_fields("_l_")))
@@ -271,24 +267,32 @@ def apply_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, Data
                             ["batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
     dup_new = _reject(free.join(winners.select("change_seq"), "change_seq", "left_anti"),
                       F.lit("duplicate_cpf"))
-    top, base = table_stats(table)
-    new_rows = dense_index(winners, ["change_seq"], "_k").select(
-        (F.lit(top) - 1 - F.col("_k")).alias("pos"), (F.lit(base) + F.col("_k")).alias("id"),
+    stats = scalars(table, _top=F.coalesce(F.min("pos"), F.lit(0)),
+                    _base=F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(0)) + 1)
+    new_rows = attach(dense_index(winners, ["change_seq"], "_k"), stats).select(
+        (F.col("_top") - 1 - F.col("_k")).alias("pos"), (F.col("_base") + F.col("_k")).alias("id"),
         *REGISTRY_FIELDS, "change_seq")
     return table.unionByName(new_rows, allowMissingColumns=True), \
         bad.unionByName(dup_held).unionByName(dup_new)
 
 
-def apply_change_batch(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+NOT_LOOKED_UP = object()
+
+
+def apply_change_batch(table: DataFrame, batch: DataFrame,
+                       last_clear=NOT_LOOKED_UP) -> tuple[DataFrame, DataFrame]:
     """Apply one delivery batch: clears, deletes, edits, then inserts.
 
     ``table`` has ``pos``, ``id`` and the ten fields; ``batch`` holds the
     batch's distinct changes. Returns the new table (same columns plus
     ``change_seq`` of the change that last wrote each row) and the rejects
-    ``(change_seq, batch_no, op, reason)``.
+    ``(change_seq, batch_no, op, reason)``. ``last_clear`` is the batch's
+    last clear ``change_seq`` or None (looked up when not given). The table after edits is read by
+    several steps, so lineage is cut there with a stage in the shared folder.
     """
-    ch = materialize(checked_changes(batch))
-    last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
+    ch = checked_changes(batch)
+    if last_clear is NOT_LOOKED_UP:
+        last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
     if last_clear is not None:
         table = table.limit(0)
         ch = ch.filter(F.col("change_seq") > F.lit(last_clear))
@@ -296,7 +300,7 @@ def apply_change_batch(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
     bad_op = _reject(ch.filter(~F.col("op").isin(CHANGE_OPS)), F.lit("op"))
     t1 = delete_by_id(table, ch.filter(F.col("op") == "delete"))
     t2, edit_rejects = apply_edits(t1, ch.filter(F.col("op") == "edit"))
-    t2 = materialize(t2)
+    t2 = materialize(t2, "registry_after_edits")
     t3, insert_rejects = apply_inserts(t2, ch.filter(F.col("op") == "insert"))
     return t3, bad_op.unionByName(edit_rejects).unionByName(insert_rejects)
 

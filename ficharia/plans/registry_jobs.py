@@ -17,7 +17,7 @@ from ficharia.operators import requests as Q
 from ficharia.operators import search as S
 from ficharia.operators.numbering import dense_index
 from ficharia.session import read_table, run_dir
-from ficharia.sinks import snapshots
+from ficharia.sinks import exports, snapshots
 
 SEARCH_QUERY = "brandao"
 SEARCH_STATUS = "PENDENTE"
@@ -260,8 +260,7 @@ def first_batch_applied(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "apply_change_batch")
     batch = R.distinct_changes(_changes(spark, base)).filter(F.col("batch_no") == 0)
     table, rejects = R.apply_change_batch(_registry(spark, base), batch)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    snapshots.save_snapshot(table.select(*R.REGISTRY_COLUMNS), f"{out}/registry", 0)
+    snapshots.save_snapshot(table.select(*R.REGISTRY_COLUMNS), f"{out}/registry", 1, rejects=rejects)
     stored = snapshots.load_snapshot(spark, f"{out}/registry")
     return dense_index(stored, ["pos"]).select("row_index", "id", *Q.REGISTRY_FIELDS)
 
@@ -271,3 +270,92 @@ def snapshot_round_trip(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "registry_snapshot")
     snapshots.save_snapshot(_registry(spark, base), f"{out}/registry")
     return snapshots.load_snapshot(spark, f"{out}/registry")
+
+
+# ------------------------------------------------------------------ exports
+
+def csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the registry as ordered semicolon-CSV parts; list each record."""
+    _, lines = exports.export_csv(_registry(spark, base), run_dir(spark, "export_csv"))
+    return lines
+
+
+def json_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the registry as ordered JSON-array parts; list each record."""
+    _, records = exports.export_json(_registry(spark, base), run_dir(spark, "export_json"))
+    return records
+
+
+def loaded_search(spark: SparkSession, base: str) -> DataFrame:
+    """After loading every request, the pending customers matching 'brandao'."""
+    registry, _ = R.bulk_load(_requests(spark, base))
+    reg = registry.select(F.col("row_index").alias("pos"), "id", *Q.REGISTRY_FIELDS)
+    return S.search_registry(reg, SEARCH_QUERY, SEARCH_STATUS)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what some jobs return, over the input tables
+# registered as views under their own names; the tests compare them.
+
+NEXT_FREE_ID_SQL = """
+SELECT CAST(greatest(coalesce(max(id), 0), 0) + 1 AS BIGINT) AS next_id FROM registry_rows
+"""
+
+DISPLAY_ORDER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pos) - 1 AS BIGINT) AS row_index, pos, id
+FROM registry_rows
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS rows, list_sort(list(pos)) AS positions, min(pos) AS first_pos
+FROM registry_rows GROUP BY id HAVING count(*) > 1
+"""
+
+ROWS_AFTER_DELETES_SQL = """
+SELECT r.pos, r.id FROM registry_rows r
+WHERE NOT EXISTS (SELECT 1 FROM registry_changes c
+                  WHERE c.op = 'delete' AND c.id IS NOT NULL AND c.id = r.id)
+"""
+
+EDIT_TARGETS_SQL = """
+SELECT pos, id, nome, sobrenome, nome_completo, cpf, email, telefone, nascimento, status,
+       endereco, observacao
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY pos) AS rn FROM registry_rows
+      WHERE id IN (SELECT id FROM registry_changes WHERE op = 'edit' AND id IS NOT NULL))
+WHERE rn = 1
+"""
+
+CPF_DIGITS_SQL = """
+SELECT DISTINCT source_file, line_no,
+       regexp_replace(coalesce(cpf, ''), '[^0-9]', '', 'g') AS cpf_digits,
+       length(regexp_replace(coalesce(cpf, ''), '[^0-9]', '', 'g')) = 11 AS cpf_ok
+FROM signup_requests
+"""
+
+FIRST_REQUESTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY landed_at, source_file, line_no) AS BIGINT) AS seq,
+       source_file, line_no
+FROM (SELECT DISTINCT landed_at, source_file, line_no FROM signup_requests)
+ORDER BY seq LIMIT 10
+"""
+
+CPF_CONFLICTS_SQL = """
+WITH ch AS (
+  SELECT DISTINCT change_seq, id, regexp_replace(coalesce(cpf, ''), '[^0-9]', '', 'g') AS cpf
+  FROM registry_changes WHERE op IN ('insert', 'edit'))
+SELECT ch.change_seq, ch.cpf, list_sort(list(DISTINCT r.id)) AS conflicting_ids
+FROM ch JOIN registry_rows r ON r.cpf = ch.cpf AND (ch.id IS NULL OR r.id <> ch.id)
+GROUP BY ch.change_seq, ch.cpf
+"""
+
+HTML_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pos) - 1 AS BIGINT) AS row_index, id,
+  replace(replace(replace(replace(replace(nome_completo, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+          '"', '&quot;'), '''', '&#039;') AS nome_completo_html,
+  replace(replace(replace(replace(replace(cpf, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+          '"', '&quot;'), '''', '&#039;') AS cpf_html,
+  replace(replace(replace(replace(replace(email, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+          '"', '&quot;'), '''', '&#039;') AS email_html,
+  upper(status) AS status_label
+FROM registry_rows
+"""

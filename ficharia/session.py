@@ -31,3 +31,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/ficharia/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Cut lineage: write ``df`` once to a fresh folder in the shared folder and read it back.
+
+    One pass over the input (a reliable ``checkpoint()`` computes it twice
+    unless cached) and the result survives the loss of any executor.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

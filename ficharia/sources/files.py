@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ficharia.operators.requests import REQUEST_FIELDS
@@ -13,7 +13,7 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Each file is read whole by one task, so the work scales with the file count.
     """
-    return (spark.read.option("wholetext", True).text(folder)
+    return (spark.read.text(folder, wholetext=True)
                  .select(F.col("_metadata.file_name").alias("file_name"),
                          F.col("_metadata.file_modification_time").alias("uploaded_at"),
                          F.col("value").alias("body")))
@@ -32,13 +32,12 @@ def read_request_csvs(spark: SparkSession, folder: str) -> DataFrame:
                    .option("escape", '"').option("quote", '"')
                    .option("inferSchema", False).option("encoding", "UTF-8")
                    .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                   .option("emptyValue", "").option("nullValue", None)
-                   .schema(" ".join([]) or ", ".join(f"`{c}` STRING" for c in REQUEST_FIELDS)))
+                   .option("emptyValue", "")
+                   .schema(", ".join(f"`{c}` STRING" for c in REQUEST_FIELDS)))
     df = reader.csv(folder)
     df = df.select("*", F.col("_metadata.file_name").alias("source_file"),
                    F.col("_metadata.file_modification_time").alias("landed_at"),
                    F.monotonically_increasing_id().alias("_mid"))
-    from pyspark.sql import Window
     per_file = Window.partitionBy("source_file").orderBy("_mid")
     return df.select("source_file", F.row_number().over(per_file).cast("bigint").alias("line_no"),
                      "landed_at", *[F.coalesce(c, F.lit("")).alias(c) for c in REQUEST_FIELDS])

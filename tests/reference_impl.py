@@ -1,0 +1,102 @@
+"""Straightforward single-machine versions of the registry rules, for tests.
+
+They follow the rules one request at a time in arrival order, the way the
+interactive registry does, and serve as the brute-force answer the Spark jobs
+must match on small inputs.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+import unicodedata
+
+WS = ("\t\n\u000b\u000c\r\u0020\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+      + "\u2028\u2029\u202f\u205f\u3000\ufeff")
+LOOSE_EMAIL = re.compile(r"[^%s@]+@[^%s@]+\.[^%s@]+" % ((re.escape(WS),) * 3))
+LABEL = r"[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
+FORM_EMAIL = re.compile(r"[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+@" + LABEL + r"(?:\." + LABEL + r")*")
+FIELDS = ["nome", "sobrenome", "cpf", "email", "telefone", "nascimento", "status", "endereco", "observacao"]
+
+
+def js_trim(s: str) -> str:
+    return s.strip(WS)
+
+
+def digits(s: str) -> str:
+    return "".join(ch for ch in s if "0" <= ch <= "9")
+
+
+def real_date(s: str) -> bool:
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s) or s[:4] == "0000":
+        return False
+    try:
+        dt.date(int(s[:4]), int(s[5:7]), int(s[8:10]))
+        return True
+    except ValueError:
+        return False
+
+
+def status_norm(s: str) -> str:
+    return "ATIVO" if s == "" else s.upper()
+
+
+def reason(r: dict) -> str | None:
+    if js_trim(r["nome"]) == "" or js_trim(r["sobrenome"]) == "":
+        return "name"
+    if len(digits(r["cpf"])) != 11:
+        return "cpf"
+    if not LOOSE_EMAIL.fullmatch(js_trim(r["email"])):
+        return "email"
+    if len(r["cpf"]) > 11:
+        return "cpf_length"
+    if not FORM_EMAIL.fullmatch(r["email"].strip("\t\n\f\r ")):
+        return "email_format"
+    if r["nascimento"] != "" and not real_date(r["nascimento"]):
+        return "birth_date"
+    if status_norm(r["status"]) not in ("ATIVO", "PENDENTE", "BLOQUEADO"):
+        return "status"
+    return None
+
+
+def single_line(r: dict) -> dict:
+    out = dict(r)
+    for f in FIELDS:
+        out[f] = (r.get(f) or "").replace("\r", "").replace("\n", "")
+    return out
+
+
+def stored(r: dict) -> dict:
+    nome, sob = js_trim(r["nome"]), js_trim(r["sobrenome"])
+    return {"nome": nome, "sobrenome": sob, "nome_completo": " ".join(p for p in (nome, sob) if p),
+            "cpf": digits(r["cpf"]), "email": js_trim(r["email"]), "telefone": js_trim(r["telefone"]),
+            "nascimento": r["nascimento"], "status": status_norm(r["status"]),
+            "endereco": js_trim(r["endereco"]), "observacao": js_trim(r["observacao"])}
+
+
+def bulk_load(requests: list[dict]) -> tuple[list[dict], dict]:
+    """Accepted rows (with id) and {key: reason} for rejects, one request at a time."""
+    seen: set[str] = set()
+    accepted, rejected = [], {}
+    for raw in sorted(requests, key=lambda r: (r["landed_at"], r["source_file"], r["line_no"])):
+        r = single_line(raw)
+        why = reason(r)
+        cpf = digits(r["cpf"])
+        if why is None and cpf in seen:
+            why = "duplicate_cpf"
+        key = (r["source_file"], r["line_no"])
+        if why is None:
+            seen.add(cpf)
+            accepted.append({"id": len(accepted) + 1, "source_file": key[0], "line_no": key[1],
+                             **stored(r)})
+        else:
+            rejected[key] = why
+    return accepted, rejected
+
+
+def fold(s: str) -> str:
+    s = js_trim(s or "").lower()
+    s = unicodedata.normalize("NFD", s)
+    marks = [(0x5E, 0x5E), (0x60, 0x60), (0xA8, 0xA8), (0xAF, 0xAF), (0xB4, 0xB4), (0xB7, 0xB8),
+             (0x2B0, 0x34E), (0x350, 0x357), (0x35D, 0x362), (0x1AB0, 0x1ABD), (0x1DC4, 0x1DCF)]
+    return "".join(ch for ch in s if not any(a <= ord(ch) <= b for a, b in marks))
