@@ -39,7 +39,7 @@ def test_digits_only(spark, value, expected):
 @pytest.mark.parametrize("value,ok", [
     ("a@b.c", True), ("a@b..c", True), ("é@x.co", True), (" A@B.CO ", True),
     ("a@b", False), ("a@@b.c", False), ("a@b x.c", False), (None, False),
-    ("a b@c.d", False), ("@b.c", False), ("a@.c", True), ("a@b.", False),
+    ("a b@c.d", False), ("@b.c", False), ("a@.c", False), ("a@b.", False), ("a@x.c.", True),
 ])
 def test_check_email(spark, value, ok):
     assert one(spark, T.check_email, value) is ok
