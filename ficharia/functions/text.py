@@ -190,3 +190,8 @@ def bad_recipient(c: Column | str) -> Column:
     """An address that cannot go into a To header: empty or with , ; < > \" CR LF."""
     v = blank_if_null(c)
     return (v == "") | v.rlike("[\r\n,;<>\"]")
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """A timestamp shifted so that formatting it in the session zone shows UTC wall time."""
+    return F.to_utc_timestamp(col_or_name(ts), F.current_timezone())

@@ -116,33 +116,33 @@ def given_id(v: Column, t: Column) -> Column:
 def coerce_fields(elems: DataFrame) -> DataFrame:
     """Object elements as the registry's eleven fields, with the import's defaults.
 
-    Values and their types are taken in their own projections so each key is
-    extracted once and the generated code stays small.
+    The object is read as a map of variants and every value's text is taken
+    once by one lambda, which keeps the generated code small however many
+    keys are read.
     """
     objs = elems.filter(F.col("kind") == "object")
-    vals = objs.select("file_name", "uploaded_at", "ordinal",
-                       *[F.try_variant_get("value", f"$.{k}", "variant").alias(f"_v_{k}")
-                         for k in IMPORT_KEYS])
-    typed = vals.select("*", *[F.schema_of_variant(f"_v_{k}").alias(f"_t_{k}") for k in IMPORT_KEYS])
-    texts = typed.select(
-        "file_name", "uploaded_at", "ordinal",
-        F.coalesce(given_id(F.col("_v_id"), F.col("_t_id")), F.col("ordinal") + 1).alias("id"),
-        *[field_text(F.col(f"_v_{k}"), F.col(f"_t_{k}")).alias(f"_x_{k}")
-          for k in IMPORT_KEYS if k != "id"])
+    as_map = F.try_variant_get("value", "$", "map<string,variant>")
+    texts = F.transform_values(as_map, lambda k, v: field_text(v, F.schema_of_variant(v)))
+    raw_id = F.try_element_at(as_map, F.lit("id"))
+    staged = objs.select("file_name", "uploaded_at", "ordinal",
+                         F.coalesce(given_id(raw_id, F.schema_of_variant(raw_id)),
+                                    F.col("ordinal") + 1).alias("id"),
+                         texts.alias("_texts"))
 
     def blank(k: str) -> Column:
-        return F.coalesce(F.col(f"_x_{k}"), F.lit(""))
+        return F.coalesce(F.try_element_at(F.col("_texts"), F.lit(k)), F.lit(""))
 
-    trimmed = texts.select(
+    trimmed = staged.select(
         "*", T.js_trim(blank("nome")).alias("nome"), T.js_trim(blank("sobrenome")).alias("sobrenome"))
     return trimmed.select(
         "file_name", "uploaded_at", "ordinal", "id", "nome", "sobrenome",
-        F.coalesce("_x_nome_completo", T.full_name("nome", "sobrenome")).alias("nome_completo"),
+        F.coalesce(F.try_element_at(F.col("_texts"), F.lit("nome_completo")),
+                   T.full_name("nome", "sobrenome")).alias("nome_completo"),
         T.digits_only(blank("cpf")).alias("cpf"),
         T.js_trim(blank("email")).alias("email"),
         blank("telefone").alias("telefone"),
         blank("nascimento").alias("nascimento"),
-        F.coalesce(F.upper("_x_status"), F.lit("ATIVO")).alias("status"),
+        F.coalesce(F.upper(F.try_element_at(F.col("_texts"), F.lit("status"))), F.lit("ATIVO")).alias("status"),
         blank("endereco").alias("endereco"),
         blank("observacao").alias("observacao"),
     )

@@ -204,7 +204,7 @@ def missing_documents(checked: DataFrame, descriptions: dict[str, str]) -> DataF
     desc = F.create_map(*[x for k, v in sorted(descriptions.items()) for x in (F.lit(k), F.lit(v))])
     return (checked.filter(F.col("attachment_count") > 0)
                    .select("request_id", F.explode("missing").alias("doc_type"))
-                   .withColumn("description", F.element_at(desc, F.col("doc_type"))))
+                   .withColumn("description", F.try_element_at(desc, F.col("doc_type"))))
 
 
 def route_documents(docs: DataFrame, checked: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def customer_replies(checked: DataFrame, descriptions: dict[str, str],
                      templates: dict[str, dict]) -> DataFrame:
     """Replies to incomplete requests: ask for documents, or list what is missing."""
     desc = F.create_map(*[x for k, v in sorted(descriptions.items()) for x in (F.lit(k), F.lit(v))])
-    missing_text = F.array_join(F.transform("missing", lambda t: F.element_at(desc, t)), "; ")
+    missing_text = F.array_join(F.transform("missing", lambda t: F.try_element_at(desc, t)), "; ")
     kind = F.when(F.col("attachment_count") == 0, F.lit("no_attachments")) \
             .otherwise(F.lit("missing_documents"))
     pending = checked.filter(~F.col("complete")).withColumn("reply_kind", kind)

@@ -171,14 +171,15 @@ def intake_triage(spark: SparkSession, base: str) -> DataFrame:
 def type_counts(spark: SparkSession, base: str) -> DataFrame:
     box = Mailbox(spark, base)
     docs = box.docs.join(box.requests.select("request_id", "received_at"), "request_id")
-    return docs.groupBy(F.date_format("received_at", "yyyy-MM").alias("month"), "doc_type") \
+    month = F.date_format(TX.utc_wall_clock("received_at"), "yyyy-MM")
+    return docs.groupBy(month.alias("month"), "doc_type") \
                .agg(F.count(F.lit(1)).alias("attachments"))
 
 
 def daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: requests received, complete, incomplete, without attachments, malformed."""
     box = Mailbox(spark, base)
-    day = F.to_date("received_at")
+    day = F.to_date(TX.utc_wall_clock("received_at"))
     req = box.checked.select(
         day.alias("day"), F.lit(1).alias("requests"),
         F.col("complete").cast("int").alias("complete"),

@@ -293,7 +293,7 @@ def loaded_search(spark: SparkSession, base: str) -> DataFrame:
     return S.search_registry(reg, SEARCH_QUERY, SEARCH_STATUS)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------- the same results as SQL (DuckDB)
 # Plain SQL statements of what some jobs return, over the input tables
 # registered as views under their own names; the tests compare them.
 

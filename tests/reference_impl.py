@@ -100,3 +100,84 @@ def fold(s: str) -> str:
     marks = [(0x5E, 0x5E), (0x60, 0x60), (0xA8, 0xA8), (0xAF, 0xAF), (0xB4, 0xB4), (0xB7, 0xB8),
              (0x2B0, 0x34E), (0x350, 0x357), (0x35D, 0x362), (0x1AB0, 0x1ABD), (0x1DC4, 0x1DCF)]
     return "".join(ch for ch in s if not any(a <= ord(ch) <= b for a, b in marks))
+
+
+REG_FIELDS = ["nome", "sobrenome", "nome_completo", "cpf", "email", "telefone", "nascimento",
+              "status", "endereco", "observacao"]
+
+
+def apply_batch(table: list[dict], changes: list[dict]) -> tuple[list[dict], dict]:
+    """One delivery batch by the batch rules; returns rows top to bottom and rejects."""
+    changes = sorted(changes, key=lambda c: c["change_seq"])
+    rejects: dict[int, str] = {}
+    clears = [c["change_seq"] for c in changes if c["op"] == "clear"]
+    rows = sorted((dict(r) for r in table), key=lambda r: r["pos"])
+    if clears:
+        rows = []
+        changes = [c for c in changes if c["change_seq"] > max(clears)]
+    for c in changes:
+        if c["op"] not in ("insert", "edit", "delete", "clear"):
+            rejects[c["change_seq"]] = "op"
+    deleted = {c["id"] for c in changes if c["op"] == "delete" and c["id"] is not None}
+    rows = [r for r in rows if r["id"] not in deleted]
+    passing = []
+    for c in (c for c in changes if c["op"] == "edit"):
+        line = single_line(c)
+        why = reason(line)
+        if why:
+            rejects[c["change_seq"]] = why
+            continue
+        st = stored(line)
+        if any(r["cpf"] == st["cpf"] and (r["id"] is None or c["id"] is None or r["id"] != c["id"])
+               for r in rows):
+            rejects[c["change_seq"]] = "duplicate_cpf"
+            continue
+        passing.append((c["change_seq"], c["id"], st))
+    latest = {}
+    for seq, cid, st in sorted(passing, key=lambda p: p[0]):
+        latest[cid] = (seq, cid, st)
+    winners = {}
+    for seq, cid, st in sorted(latest.values(), key=lambda p: p[0]):
+        if st["cpf"] in winners:
+            rejects[seq] = "duplicate_cpf"
+        else:
+            winners[st["cpf"]] = (seq, cid, st)
+    prepended = []
+    for seq, cid, st in sorted(winners.values(), key=lambda p: p[0]):
+        holders = [r for r in rows if cid is not None and r["id"] == cid]
+        if holders:
+            holders[0].update({"id": cid, **st})
+        else:
+            prepended.append({"id": cid, **st})
+    rows = list(reversed(prepended)) + rows
+    held = {r["cpf"] for r in rows}
+    new = []
+    for c in (c for c in changes if c["op"] == "insert"):
+        line = single_line(c)
+        why = reason(line)
+        st = stored(line) if why is None else None
+        if why is None and st["cpf"] in held:
+            why = "duplicate_cpf"
+        if why:
+            rejects[c["change_seq"]] = why
+            continue
+        held.add(st["cpf"])
+        new.append(st)
+    base = max([0] + [r["id"] for r in rows if r["id"] is not None]) + 1
+    inserted = [{"id": base + k, **st} for k, st in enumerate(new)]
+    return list(reversed(inserted)) + rows, rejects
+
+
+def searchable(rows: list[dict]) -> list[tuple[str, dict]]:
+    """Rows by pos with their folded searchable text."""
+    return [(fold(" ".join(r[c] or "" for c in ("nome_completo", "nome", "sobrenome", "cpf", "email"))), r)
+            for r in sorted(rows, key=lambda r: r["pos"])]
+
+
+def search_first(texts: list[tuple[str, dict]], query: str) -> dict | None:
+    """First row (by pos) whose folded searchable text contains the folded query."""
+    q = fold(query)
+    for text, r in texts:
+        if q in text:
+            return r
+    return None
