@@ -26,7 +26,10 @@ def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "row_index
     """
     *prefix, last = list(order_cols)
     bucket_cols = [*prefix, "_bucket"]
-    b = df.withColumn("_bucket", F.floor(F.col(last) / F.lit(width)))
+    # One shuffle by bucket feeds both the bucket sizes and the numbering, so
+    # the input is computed once (the exchange is reused) and each bucket,
+    # at most ``width`` rows, is numbered inside one task.
+    b = df.withColumn("_bucket", F.floor(F.col(last) / F.lit(width))).repartition(*bucket_cols)
     sizes = b.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
