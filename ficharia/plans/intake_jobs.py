@@ -40,11 +40,11 @@ class Mailbox:
 
     def __init__(self, spark: SparkSession, base: str, out: str | None = None):
         self.spark, self.base = spark, base
-        parsed = IN.parse_mail(read_table(spark, base, "mail_drops"))
-        if out is not None:
-            parsed.write.mode("overwrite").parquet(f"{out}/parsed")
-            parsed = spark.read.parquet(f"{out}/parsed")
-        self.parsed = parsed
+        # The e-mail parse is the one Python step; store its result once so
+        # every derived frame reads it instead of parsing again.
+        out = out or run_dir(spark, "mailbox")
+        IN.parse_mail(read_table(spark, base, "mail_drops")).write.mode("overwrite").parquet(f"{out}/parsed")
+        self.parsed = spark.read.parquet(f"{out}/parsed")
         self.requests = IN.read_messages(parsed)
         self.required = required(spark, base)
         self.attachments = IN.kept_attachments(parsed, self.requests)
