@@ -93,14 +93,21 @@ def first_substring_hits(texts: DataFrame, queries: DataFrame) -> DataFrame:
     to the queries. Work is linear in text length times distinct query lengths.
     A query folding to '' matches every row.
     """
-    lengths = sorted(r[0] for r in queries.select(F.length("q")).filter(F.length("q") > 0)
+    starts = (queries.filter(F.length("q") > 0)
+                     .select(F.length("q").alias("len"), F.substring("q", 1, 1).alias("first"))
                      .distinct().collect())
     hits = queries.limit(0).select("lookup", F.lit(None).cast("bigint").alias("pos"))
-    if lengths:
+    if starts:
+        lengths = sorted({r["len"] for r in starts})
+        # Only substrings whose length and first character some query shares
+        # can match, so the rest are dropped before the shuffle.
+        allowed = sorted(f"{r['len']}:{r['first']}" for r in starts)
         grams = (texts.select("pos", "key", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
                       .filter(F.length("key") >= F.col("len"))
-                      .select("pos", F.explode(F.sequence(F.lit(1), F.length("key") - F.col("len") + 1,
-                                                          )).alias("at"), "key", "len")
+                      .select("pos", "key", "len",
+                              F.explode(F.sequence(F.lit(1), F.length("key") - F.col("len") + 1)).alias("at"))
+                      .filter(F.concat(F.col("len").cast("string"), F.lit(":"),
+                                       F.substring("key", F.col("at"), F.lit(1))).isin(allowed))
                       .select("pos", F.substring("key", F.col("at"), F.col("len")).alias("q")))
         best = grams.groupBy("q").agg(F.min("pos").alias("pos"))
         hits = queries.filter(F.length("q") > 0).join(best, "q").select("lookup", "pos")

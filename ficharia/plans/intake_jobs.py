@@ -1,7 +1,7 @@
 """Document-intake jobs over the stored mailbox table.
 
-Multi-output jobs parse the mailbox once, store the parsed messages in the
-run folder and derive every output from that stored copy.
+Every job parses the mailbox once, stores the parsed messages in the
+run folder and derives every output from that stored copy.
 """
 
 from __future__ import annotations
@@ -45,9 +45,9 @@ class Mailbox:
         out = out or run_dir(spark, "mailbox")
         IN.parse_mail(read_table(spark, base, "mail_drops")).write.mode("overwrite").parquet(f"{out}/parsed")
         self.parsed = spark.read.parquet(f"{out}/parsed")
-        self.requests = IN.read_messages(parsed)
+        self.requests = IN.read_messages(self.parsed)
         self.required = required(spark, base)
-        self.attachments = IN.kept_attachments(parsed, self.requests)
+        self.attachments = IN.kept_attachments(self.parsed, self.requests)
         self.docs = IN.classify_documents(self.attachments, keywords(spark, base))
         self.checked = IN.check_completeness(self.requests, self.docs, list(self.required))
 
