@@ -57,12 +57,19 @@ def json_kind(v: Column) -> Column:
 
 
 def elements(files: DataFrame) -> DataFrame:
-    """One row per array element of each importable file: file_name, ordinal, kind, value."""
+    """One row per array element of each importable file: file_name, ordinal, kind, value.
+
+    ``raw`` keeps each element's own JSON text, in the file's key order, for
+    values that are written out as JSON.
+    """
     ok = parse_files(files).filter(F.col("error").isNull())
-    exploded = ok.select("file_name", "uploaded_at",
-                         F.posexplode(F.col("doc").cast("array<variant>")).alias("ordinal", "value"))
+    body = F.regexp_replace("body", "\\A\ufeff", "")
+    pairs = F.arrays_zip(F.col("doc").cast("array<variant>").alias("value"),
+                         F.from_json(body, "array<string>").alias("raw"))
+    exploded = ok.select("file_name", "uploaded_at", F.posexplode(pairs).alias("ordinal", "e"))
     return exploded.select("file_name", "uploaded_at", F.col("ordinal").cast("bigint"),
-                           json_kind(F.col("value")).alias("kind"), "value")
+                           json_kind(F.col("e.value")).alias("kind"), F.col("e.value").alias("value"),
+                           F.col("e.raw").alias("raw"))
 
 
 def _js_number_text(v: Column, t: Column) -> Column:
@@ -124,25 +131,30 @@ def coerce_fields(elems: DataFrame) -> DataFrame:
     as_map = F.try_variant_get("value", "$", "map<string,variant>")
     texts = F.transform_values(as_map, lambda k, v: field_text(v, F.schema_of_variant(v)))
     raw_id = F.try_element_at(as_map, F.lit("id"))
+    # Objects and arrays are written out as JSON in the file's own key order.
+    nested = [F.when(F.schema_of_variant(F.try_element_at(as_map, F.lit(k))).rlike("^(OBJECT|ARRAY)"),
+                     F.get_json_object("raw", f"$.{k}")).alias(f"_j_{k}") for k in IMPORT_KEYS if k != "id"]
     staged = objs.select("file_name", "uploaded_at", "ordinal",
                          F.coalesce(given_id(raw_id, F.schema_of_variant(raw_id)),
                                     F.col("ordinal") + 1).alias("id"),
-                         texts.alias("_texts"))
+                         texts.alias("_texts"), *nested)
+
+    def text(k: str) -> Column:
+        return F.coalesce(F.col(f"_j_{k}"), F.try_element_at(F.col("_texts"), F.lit(k)))
 
     def blank(k: str) -> Column:
-        return F.coalesce(F.try_element_at(F.col("_texts"), F.lit(k)), F.lit(""))
+        return F.coalesce(text(k), F.lit(""))
 
     trimmed = staged.select(
         "*", T.js_trim(blank("nome")).alias("nome"), T.js_trim(blank("sobrenome")).alias("sobrenome"))
     return trimmed.select(
         "file_name", "uploaded_at", "ordinal", "id", "nome", "sobrenome",
-        F.coalesce(F.try_element_at(F.col("_texts"), F.lit("nome_completo")),
-                   T.full_name("nome", "sobrenome")).alias("nome_completo"),
+        F.coalesce(text("nome_completo"), T.full_name("nome", "sobrenome")).alias("nome_completo"),
         T.digits_only(blank("cpf")).alias("cpf"),
         T.js_trim(blank("email")).alias("email"),
         blank("telefone").alias("telefone"),
         blank("nascimento").alias("nascimento"),
-        F.coalesce(F.upper(F.try_element_at(F.col("_texts"), F.lit("status"))), F.lit("ATIVO")).alias("status"),
+        F.coalesce(F.upper(text("status")), F.lit("ATIVO")).alias("status"),
         blank("endereco").alias("endereco"),
         blank("observacao").alias("observacao"),
     )

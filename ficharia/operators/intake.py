@@ -138,7 +138,14 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def parse_mail(mail: DataFrame) -> DataFrame:
-    """Parse every stored e-mail ``(path, received_at, content)`` once."""
+    """Parse every stored e-mail ``(path, received_at, content)`` once.
+
+    Parsing is CPU-bound Python, so an input with fewer splits than the
+    cluster has cores is first spread by path; large inputs keep their splits.
+    """
+    cores = mail.sparkSession.sparkContext.defaultParallelism
+    if mail.rdd.getNumPartitions() < cores:
+        mail = mail.repartition(cores, "path")
     return mail.select("path", F.col("received_at").cast("timestamp"), "content") \
                .mapInArrow(_parse_batches, PARSED)
 
