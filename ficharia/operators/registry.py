@@ -127,11 +127,15 @@ def bulk_load(raw_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checked = checked_requests(raw_requests)
     accepted = accept_requests(checked)
-    registry = accepted.select(
+    return registry_rows_of(accepted), load_rejects(checked, accepted)
+
+
+def registry_rows_of(accepted: DataFrame) -> DataFrame:
+    """Accepted requests as registry rows: ids 1..N in arrival order, newest at row 0."""
+    return accepted.select(
         (F.col("_n") - 1 - F.col("_k")).alias("row_index"),
         (F.col("_k") + 1).alias("id"),
         *REGISTRY_FIELDS, "source_file", "line_no")
-    return registry, load_rejects(checked, accepted)
 
 
 def dedup_first_cpf(raw_requests: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ficharia.operators import registry as R
 from ficharia.operators import requests as Q
 from ficharia.operators import search as S
 from ficharia.operators.numbering import dense_index
-from ficharia.session import read_table, run_dir
+from ficharia.session import materialize, read_table, run_dir
 from ficharia.sinks import exports, snapshots
 
 SEARCH_QUERY = "brandao"
@@ -95,19 +95,23 @@ def first_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def bulk_load(spark: SparkSession, base: str) -> DataFrame:
     """Load every request into an empty registry; store snapshot and rejects."""
-    return _bulk_load_outputs(spark, base)[0]
+    return load_into_empty_registry(spark, base)[0]
 
 
 def bulk_load_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return _bulk_load_outputs(spark, base)[1]
+    return load_into_empty_registry(spark, base)[1]
 
 
-def _bulk_load_outputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    out = run_dir(spark, "bulk_load")
-    registry, rejects = R.bulk_load(_requests(spark, base))
-    registry.write.mode("overwrite").parquet(f"{out}/loaded")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+def load_into_empty_registry(spark: SparkSession, base: str,
+                       out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run the load once: checked requests are stored, then the registry, then
+    the rejects as the checked requests whose key is not in the stored registry."""
+    out = out or run_dir(spark, "bulk_load")
+    checked = materialize(Q.checked_requests(_requests(spark, base)), "checked_requests")
+    accepted = R.accept_requests(checked)
+    R.registry_rows_of(accepted).write.mode("overwrite").parquet(f"{out}/loaded")
     loaded = spark.read.parquet(f"{out}/loaded")
+    R.load_rejects(checked, loaded).write.mode("overwrite").parquet(f"{out}/rejects")
     snapshots.save_snapshot(loaded.select(F.col("row_index").alias("pos"), "id", *Q.REGISTRY_FIELDS),
                             f"{out}/registry")
     return loaded, spark.read.parquet(f"{out}/rejects")
