@@ -30,6 +30,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     One leading U+FEFF is ignored. A repeated key inside any object makes the
     whole body unparseable, as do truncated bodies.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # Each file is parsed whole by one task; spread few large files over the cores.
+        files = files.repartition(cores, "file_name")
     body = F.regexp_replace("body", "\\A\ufeff", "")
     parsed = files.withColumn("doc", F.try_parse_json(body))
     kind = F.schema_of_variant("doc")

@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from ficharia.functions import text as T
 from ficharia.operators.numbering import dense_index
-from ficharia.session import materialize
 from ficharia.operators.requests import (
-    ARRIVAL, ENTRY_FIELDS, KEY, REGISTRY_FIELDS, checked_requests, entry_reason,
+    ARRIVAL, ENTRY_FIELDS, KEY, REGISTRY_FIELDS, basic_reason, checked_requests, entry_reason,
     single_line, stored_fields,
 )
+from ficharia.session import materialize
 
 REGISTRY_COLUMNS = ["pos", "id", *REGISTRY_FIELDS]
 CHANGE_OPS = ["insert", "edit", "delete", "clear"]
-REJECT_COLUMNS = ["source_file", "line_no", "reason", "nome", "sobrenome", "cpf",
-                  "email", "nascimento", "status"]
 
 
 def registry_schema_select(df: DataFrame) -> DataFrame:
@@ -141,7 +139,6 @@ def registry_rows_of(accepted: DataFrame) -> DataFrame:
 def dedup_first_cpf(raw_requests: DataFrame) -> DataFrame:
     """Per CPF, the earliest request passing the basic checks and its copy count."""
     req = checked_requests(raw_requests)
-    from ficharia.operators.requests import basic_reason
     ok = req.filter(basic_reason(F.col("_l_nome"), F.col("_l_sobrenome"),
                                  F.col("_l_cpf"), F.col("_l_email")).isNull())
     return (first_per_key(ok.select(*ARRIVAL, F.col("cpf_digits").alias("cpf")),
@@ -161,8 +158,14 @@ def insert_rows(reg: DataFrame, raw_requests: DataFrame) -> tuple[DataFrame, Dat
     Returns ``(result, rejects)``. The result lists inserted rows newest first,
     then the old rows by ``pos``, numbered by ``row_index``.
     """
-    base = next_id_value(reg)
     checked = checked_requests(raw_requests)
+    result = inserted_registry(reg, checked)
+    return result, load_rejects(checked, result.filter(F.col("source_file").isNotNull()))
+
+
+def inserted_registry(reg: DataFrame, checked: DataFrame) -> DataFrame:
+    """``reg`` with the accepted checked requests on top, numbered by ``row_index``."""
+    base = next_id_value(reg)
     accepted = accept_requests(checked, taken=reg)
     new_rows = accepted.select(
         F.lit(0).alias("_grp"), (-F.col("_k")).alias("_ord"),
@@ -171,13 +174,11 @@ def insert_rows(reg: DataFrame, raw_requests: DataFrame) -> tuple[DataFrame, Dat
         F.lit(1).alias("_grp"), F.col("pos").alias("_ord"), "id", *REGISTRY_FIELDS,
         F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("bigint").alias("line_no"))
     result = dense_index(new_rows.unionByName(old_rows), ["_grp", "_ord"])
-    result = result.select("row_index", "id", *REGISTRY_FIELDS, "source_file", "line_no")
-    return result, load_rejects(checked, accepted)
+    return result.select("row_index", "id", *REGISTRY_FIELDS, "source_file", "line_no")
 
 
 def requests_already_registered(reg: DataFrame, raw_requests: DataFrame) -> DataFrame:
     """Valid requests with whether their CPF is stored and under which ids."""
-    from ficharia.operators.requests import basic_reason
     req = checked_requests(raw_requests)
     ok = req.filter(basic_reason(F.col("_l_nome"), F.col("_l_sobrenome"),
                                  F.col("_l_cpf"), F.col("_l_email")).isNull())

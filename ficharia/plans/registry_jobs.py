@@ -142,10 +142,12 @@ def next_free_id(spark: SparkSession, base: str) -> DataFrame:
 def insert_requests(spark: SparkSession, base: str) -> DataFrame:
     """Insert valid requests on top of the stored registry; store snapshot and rejects."""
     out = run_dir(spark, "insert_rows")
-    result, rejects = R.insert_rows(_registry(spark, base), _requests(spark, base))
-    result.write.mode("overwrite").parquet(f"{out}/result")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    reg = _registry(spark, base)
+    checked = materialize(Q.checked_requests(_requests(spark, base)), "checked_requests")
+    R.inserted_registry(reg, checked).write.mode("overwrite").parquet(f"{out}/result")
     stored = spark.read.parquet(f"{out}/result")
+    R.load_rejects(checked, stored.filter(F.col("source_file").isNotNull())) \
+        .write.mode("overwrite").parquet(f"{out}/rejects")
     snapshots.save_snapshot(stored.select(F.col("row_index").alias("pos"), "id", *Q.REGISTRY_FIELDS),
                             f"{out}/registry")
     return stored
