@@ -284,18 +284,23 @@ def apply_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, Data
 NOT_LOOKED_UP = object()
 
 
-def apply_change_batch(table: DataFrame, batch: DataFrame,
-                       last_clear=NOT_LOOKED_UP) -> tuple[DataFrame, DataFrame]:
+def apply_change_batch(table: DataFrame, batch: DataFrame, last_clear=NOT_LOOKED_UP,
+                       cached: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one delivery batch: clears, deletes, edits, then inserts.
 
     ``table`` has ``pos``, ``id`` and the ten fields; ``batch`` holds the
     batch's distinct changes. Returns the new table (same columns plus
     ``change_seq`` of the change that last wrote each row) and the rejects
     ``(change_seq, batch_no, op, reason)``. ``last_clear`` is the batch's
-    last clear ``change_seq`` or None (looked up when not given). The table after edits is read by
-    several steps, so lineage is cut there with a stage in the shared folder.
+    last clear ``change_seq`` or None (looked up when not given). The batch's
+    checked changes feed every step, so they are persisted (and appended to
+    ``cached`` for the caller to release after writing); the table after
+    edits is read by several steps, so lineage is cut there with a stage in
+    the shared folder.
     """
-    ch = checked_changes(batch)
+    ch = checked_changes(batch).persist()
+    if cached is not None:
+        cached.append(ch)
     if last_clear is NOT_LOOKED_UP:
         last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
     if last_clear is not None:

@@ -265,8 +265,11 @@ def first_batch_applied(spark: SparkSession, base: str) -> DataFrame:
     """Apply delivery batch 0 to the stored registry; store snapshot and rejects."""
     out = run_dir(spark, "apply_change_batch")
     batch = R.distinct_changes(_changes(spark, base)).filter(F.col("batch_no") == 0)
-    table, rejects = R.apply_change_batch(_registry(spark, base), batch)
+    cached: list[DataFrame] = []
+    table, rejects = R.apply_change_batch(_registry(spark, base), batch, cached=cached)
     snapshots.save_snapshot(table.select(*R.REGISTRY_COLUMNS), f"{out}/registry", 1, rejects=rejects)
+    for df in cached:
+        df.unpersist()
     stored = snapshots.load_snapshot(spark, f"{out}/registry")
     return dense_index(stored, ["pos"]).select("row_index", "id", *Q.REGISTRY_FIELDS)
 

@@ -25,9 +25,12 @@ def apply_micro_batch(spark: SparkSession, rows: DataFrame, registry_root: str)
         version = int(b) + 1
         table = snapshots.load_snapshot(spark, registry_root, before=version)
         changes = R.distinct_changes(rows.filter(F.col("batch_no") == b))
-        new_table, rejects = R.apply_change_batch(table, changes, clears[b])
+        cached: list[DataFrame] = []
+        new_table, rejects = R.apply_change_batch(table, changes, clears[b], cached)
         snapshots.save_snapshot(new_table.select(*R.REGISTRY_COLUMNS), registry_root, version,
                                 rejects=rejects)
+        for df in cached:
+            df.unpersist()
 
 
 def run_change_stream(spark: SparkSession, changes: DataFrame, initial: DataFrame, root: str,

@@ -125,3 +125,18 @@ def test_snapshot_versions(spark, small):
                 fh.truncate(size // 2)
     with pytest.raises(Exception):
         snapshots.load_snapshot(spark, root).collect()
+
+
+def test_csv_export_parses_back(spark, small):
+    import csv
+    reg = registry(spark, small)
+    path, lines = exports.export_csv(reg, run_dir(spark, "test_export_csv"), chunk_rows=64)
+    parts = sorted(glob.glob(path.replace("file:", "") + "/part=*/*.txt"))
+    records = []
+    for p in parts:
+        with open(p, encoding="utf-8", newline="") as fh:
+            rows = list(csv.reader(fh, delimiter=";"))
+        assert rows[0] == ["id", *R.REGISTRY_FIELDS]
+        records += rows[1:]
+    want = sorted(reg.collect(), key=lambda r: r["pos"])
+    assert [[str(r["id"]), *[r[c] for c in R.REGISTRY_FIELDS]] for r in want] == records
