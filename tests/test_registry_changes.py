@@ -12,7 +12,7 @@ from ficharia.operators import registry as R
 from ficharia.operators import search as S
 from ficharia.sinks import snapshots
 from ficharia.session import run_dir
-from tests import reference_impl as ref
+from tests import serial_rules as ref
 
 SETS = ["sf0.001", "odd"]
 

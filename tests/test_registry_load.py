@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ficharia.operators import registry as R
-from tests import reference_impl as ref
+from tests import serial_rules as ref
 
 SETS = ["sf0.001", "odd"]
 
