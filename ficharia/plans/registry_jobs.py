@@ -368,3 +368,52 @@ SELECT CAST(row_number() OVER (ORDER BY pos) - 1 AS BIGINT) AS row_index, id,
   upper(status) AS status_label
 FROM registry_rows
 """
+
+STATUS_COUNTS_SQL = """
+SELECT upper(status) AS status_label, count(*) AS rows,
+       CASE upper(status) WHEN 'ATIVO' THEN 'ok' WHEN 'PENDENTE' THEN 'warn'
+                          WHEN 'BLOQUEADO' THEN 'bad' END AS severity
+FROM registry_rows GROUP BY upper(status)
+"""
+
+SEVERITIES_SQL = """
+SELECT pos, upper(status) AS status_label,
+       CASE upper(status) WHEN 'ATIVO' THEN 'ok' WHEN 'PENDENTE' THEN 'warn'
+                          WHEN 'BLOQUEADO' THEN 'bad' END AS severity
+FROM registry_rows
+"""
+
+STATUS_MATCHES_SQL = """
+SELECT pos, id FROM registry_rows WHERE upper(status) = 'PENDENTE'
+"""
+
+FIRST_PER_CPF_SQL = """
+WITH req AS (
+  SELECT DISTINCT source_file, line_no, landed_at,
+         replace(replace(coalesce(nome, ''), chr(13), ''), chr(10), '') AS nome,
+         replace(replace(coalesce(sobrenome, ''), chr(13), ''), chr(10), '') AS sobrenome,
+         regexp_replace(coalesce(cpf, ''), '[^0-9]', '', 'g') AS cpf,
+         replace(replace(coalesce(email, ''), chr(13), ''), chr(10), '') AS email
+  FROM signup_requests),
+ok AS (
+  SELECT * FROM req
+  WHERE trim(nome, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160) || chr(5760)
+             || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)
+             || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)
+             || chr(8287) || chr(12288) || chr(65279)) <> ''
+    AND trim(sobrenome, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160) || chr(5760)
+             || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)
+             || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)
+             || chr(8287) || chr(12288) || chr(65279)) <> ''
+    AND length(cpf) = 11
+    AND regexp_full_match(trim(email, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(160)
+             || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197)
+             || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233)
+             || chr(8239) || chr(8287) || chr(12288) || chr(65279)),
+         '[^\\s\\x{0b}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}@]+@'
+         || '[^\\s\\x{0b}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}@]+\\.'
+         || '[^\\s\\x{0b}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}@]+'))
+SELECT cpf, arg_min(source_file, (landed_at, source_file, line_no)) AS source_file,
+       arg_min(line_no, (landed_at, source_file, line_no)) AS line_no, count(*) AS copies
+FROM ok GROUP BY cpf
+"""

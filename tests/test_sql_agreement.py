@@ -19,6 +19,10 @@ CASES = [
     (J.first_requests, J.FIRST_REQUESTS_SQL),
     (J.conflicting_cpfs, J.CPF_CONFLICTS_SQL),
     (J.html_rows, J.HTML_ROWS_SQL),
+    (J.statuses, J.STATUS_COUNTS_SQL),
+    (J.severities, J.SEVERITIES_SQL),
+    (J.status_matches, J.STATUS_MATCHES_SQL),
+    (J.first_per_cpf, J.FIRST_PER_CPF_SQL),
 ]
 
 
