@@ -209,3 +209,18 @@ def customer_status(spark: SparkSession, base: str) -> DataFrame:
                       F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
                       F.coalesce("complete_requests", F.lit(0)).cast("bigint").alias("complete_requests"),
                       "last_received_at")
+
+
+def sender_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Per sender address: pending (incomplete) requests and the oldest one still pending.
+
+    Grouped by sender with bounded aggregates, so one address sending a large
+    share of the mail (a shared scanner) is combined map-side.
+    """
+    box = Mailbox(spark, base)
+    pending = box.checked.filter(~F.col("complete"))
+    return pending.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("pending_requests"),
+        F.sum((F.col("attachment_count") == 0).cast("int")).cast("bigint").alias("without_attachments"),
+        F.min("received_at").alias("oldest_pending_at"),
+        F.max("received_at").alias("latest_pending_at"))
