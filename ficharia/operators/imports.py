@@ -184,7 +184,7 @@ def import_rows(files: DataFrame) -> DataFrame:
     valid = drop_invalid(coerce_fields(elements(files)))
     firsts = valid.groupBy("file_name", "cpf").agg(F.min("ordinal").alias("ordinal"))
     kept = valid.join(firsts, ["file_name", "cpf", "ordinal"], "left_semi")
-    return dense_index(kept, ["file_name", "ordinal"]).select(
+    return dense_index(kept, ["file_name", "ordinal"], per=["file_name"]).select(
         "file_name", "uploaded_at", "ordinal", "row_index", "id", *REGISTRY_FIELDS)
 
 

@@ -18,11 +18,13 @@ BUCKET_WIDTH = 1 << 16
 
 
 def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "row_index",
-                total: str | None = None, width: int = BUCKET_WIDTH) -> DataFrame:
+                total: str | None = None, width: int = BUCKET_WIDTH,
+                per: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the 0-based rank of each row in ascending ``order_cols``.
 
     ``order_cols`` must be a unique, non-null key whose last column is
-    numeric. With ``total`` set, the row count is added under that name.
+    numeric. ``per`` (leading order columns) numbers each group of them from
+    0 on its own. With ``total`` set, the row count (of the group) is added.
     """
     *prefix, last = list(order_cols)
     bucket_cols = [*prefix, "_bucket"]
@@ -31,11 +33,13 @@ def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "row_index
     # at most ``width`` rows, is numbered inside one task.
     b = df.withColumn("_bucket", F.floor(F.col(last) / F.lit(width))).repartition(*bucket_cols)
     sizes = b.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+    groups = list(per)
+    running = Window.partitionBy(*groups).orderBy(*bucket_cols) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *bucket_cols,
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
-        *([F.sum("_n").over(Window.partitionBy()).alias(total)] if total else []),
+        *([F.sum("_n").over(Window.partitionBy(*groups)).alias(total)] if total else []),
     )
     inner = Window.partitionBy(*bucket_cols).orderBy(F.col(last))
     out = (b.join(offsets, bucket_cols)

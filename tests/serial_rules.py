@@ -8,6 +8,8 @@ must match on small inputs.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import json
 import re
 import unicodedata
 
@@ -181,3 +183,89 @@ def search_first(texts: list[tuple[str, dict]], query: str) -> dict | None:
         if q in text:
             return r
     return None
+
+
+IMPORT_KEYS = ["nome", "sobrenome", "nome_completo", "cpf", "email", "telefone", "nascimento",
+               "status", "endereco", "observacao"]
+
+
+def _no_repeats(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
+def js_text(v) -> str | None:
+    """JavaScript's String(v) for present values; None when missing."""
+    if v is None or v is False or v == "" or (isinstance(v, (int, float)) and not isinstance(v, bool) and v == 0):
+        return None
+    if v is True:
+        return "true"
+    if isinstance(v, str):
+        return v
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    if isinstance(v, int):
+        return str(v)
+    if float(v).is_integer() and abs(v) < 1e21:
+        return str(int(v))
+    return repr(float(v))
+
+
+def import_file(body: str):
+    """(error, kept rows, skipped {ordinal: reason}) for one import file."""
+    text = body[1:] if body.startswith("﻿") else body
+    try:
+        doc = json.loads(text, object_pairs_hook=_no_repeats, parse_float=decimal.Decimal)
+    except ValueError:
+        return "parse", [], {}
+    if not isinstance(doc, list):
+        return "not_array", [], {}
+    kept, skipped, seen = [], {}, set()
+    for ordinal, e in enumerate(doc):
+        if not isinstance(e, dict):
+            skipped[ordinal] = "not_object"
+            continue
+        t = {k: js_text(float(e[k]) if isinstance(e.get(k), decimal.Decimal) else e.get(k))
+             for k in IMPORT_KEYS}
+        nome, sob = js_trim(t["nome"] or ""), js_trim(t["sobrenome"] or "")
+        row = {"ordinal": ordinal, "id": import_id(e.get("id"), ordinal), "nome": nome, "sobrenome": sob,
+               "nome_completo": t["nome_completo"] if t["nome_completo"] is not None
+               else " ".join(p for p in (nome, sob) if p),
+               "cpf": digits(t["cpf"] or ""), "email": js_trim(t["email"] or ""),
+               "telefone": t["telefone"] or "", "nascimento": t["nascimento"] or "",
+               "status": (t["status"] or "").upper() or "ATIVO",
+               "endereco": t["endereco"] or "", "observacao": t["observacao"] or ""}
+        if not row["nome"] or not row["sobrenome"]:
+            skipped[ordinal] = "name"
+        elif len(row["cpf"]) != 11:
+            skipped[ordinal] = "cpf"
+        elif not LOOSE_EMAIL.fullmatch(row["email"]):
+            skipped[ordinal] = "email"
+        elif row["cpf"] in seen:
+            skipped[ordinal] = "duplicate_cpf"
+        else:
+            seen.add(row["cpf"])
+            kept.append(row)
+    return None, kept, skipped
+
+
+def import_id(v, ordinal: int) -> int:
+    """The element's id when it is a usable non-zero integer, else its 1-based position."""
+    n = None
+    if v is True:
+        n = 1
+    elif isinstance(v, int) and not isinstance(v, bool):
+        n = v
+    elif isinstance(v, decimal.Decimal) and v == v.to_integral_value():
+        n = int(v)
+    elif isinstance(v, str):
+        s = js_trim(v)
+        if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
+            f = float(s)
+            if f.is_integer():
+                n = int(s) if re.fullmatch(r"[+-]?[0-9]+", s) else int(f)
+    if n is None or n == 0 or not (-2**63 <= n < 2**63):
+        return ordinal + 1
+    return n
