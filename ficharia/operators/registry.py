@@ -21,7 +21,7 @@ from ficharia.operators.requests import (
     ARRIVAL, ENTRY_FIELDS, KEY, REGISTRY_FIELDS, basic_reason, checked_requests, entry_reason,
     single_line, stored_fields,
 )
-from ficharia.session import materialize
+from ficharia.session import materialize_parts
 
 REGISTRY_COLUMNS = ["pos", "id", *REGISTRY_FIELDS]
 CHANGE_OPS = ["insert", "edit", "delete", "clear"]
@@ -295,8 +295,8 @@ def apply_change_batch(table: DataFrame, batch: DataFrame, last_clear=NOT_LOOKED
     last clear ``change_seq`` or None (looked up when not given). The batch's
     checked changes feed every step, so they are persisted (and appended to
     ``cached`` for the caller to release after writing); the table after
-    edits is read by several steps, so lineage is cut there with a stage in
-    the shared folder.
+    edits and the edit rejects are read by later steps, so lineage is cut
+    there: both are written in one job to the shared folder and read back.
     """
     ch = checked_changes(batch).persist()
     if cached is not None:
@@ -310,7 +310,8 @@ def apply_change_batch(table: DataFrame, batch: DataFrame, last_clear=NOT_LOOKED
     bad_op = _reject(ch.filter(~F.col("op").isin(CHANGE_OPS)), F.lit("op"))
     t1 = delete_by_id(table, ch.filter(F.col("op") == "delete"))
     t2, edit_rejects = apply_edits(t1, ch.filter(F.col("op") == "edit"))
-    t2 = materialize(t2, "registry_after_edits")
+    staged = materialize_parts({"table": t2, "rejects": edit_rejects}, "registry_after_edits")
+    t2, edit_rejects = staged["table"], staged["rejects"]
     t3, insert_rejects = apply_inserts(t2, ch.filter(F.col("op") == "insert"))
     return t3, bad_op.unionByName(edit_rejects).unionByName(insert_rejects)
 
