@@ -77,18 +77,26 @@ def elements(files: DataFrame) -> DataFrame:
 
 
 def _js_number_text(v: Column, t: Column) -> Column:
-    """A JSON number as JavaScript's String(n) writes it (common cases)."""
+    """A JSON number as JavaScript's String(n) writes it.
+
+    Integers and decimals print their digits (decimals without trailing
+    zeros); other doubles print plainly from 1e-6 up to 1e21 and in exponent
+    form (``1.5e-7``, ``1e+21``) outside that range.
+    """
     as_text = v.cast("string")
     dbl = F.try_variant_get(v, "$", "double")
-    integral_double = (dbl == F.floor(dbl)) & (F.abs(dbl) < F.lit(1e21))
+    size = F.abs(dbl)
+    integral_double = (dbl == F.floor(dbl)) & (size < F.lit(1e21))
+    plain = F.regexp_replace(F.regexp_replace(dbl.cast("decimal(38,16)").cast("string"),
+                                              r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
     sci = F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        dbl.cast("string"), r"\.0E", "E"), "E-", "e-"), "E", "e+")
+        dbl.cast("string"), r"\.0E", "E"), "E-", "e-"), "E([0-9])", "e+$1")
     return (F.when(t.isin(INTEGER_TYPES), as_text)
              .when(t.startswith("DECIMAL"),
                    F.regexp_replace(F.regexp_replace(as_text, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", ""))
              .when(integral_double, dbl.cast("decimal(38,0)").cast("string"))
-             .when(F.abs(dbl) >= F.lit(1e21), sci)
-             .otherwise(F.regexp_replace(dbl.cast("string"), r"\.0\z", "")))
+             .when((size >= F.lit(1e-6)) & (size < F.lit(1e21)), plain)
+             .otherwise(sci))
 
 
 def field_text(v: Column, t: Column) -> Column:

@@ -208,9 +208,12 @@ def js_text(v) -> str | None:
         return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
     if isinstance(v, int):
         return str(v)
-    if float(v).is_integer() and abs(v) < 1e21:
-        return str(int(v))
-    return repr(float(v))
+    f = float(v)
+    if f.is_integer() and abs(f) < 1e21:
+        return str(int(f))
+    if 1e-6 <= abs(f) < 1e21:
+        return format(decimal.Decimal(repr(f)), "f")
+    return re.sub(r"e([+-])0*(\d)", r"e\1\2", repr(f))
 
 
 def import_file(body: str):

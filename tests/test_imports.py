@@ -71,3 +71,11 @@ def test_import_rows_and_skips(spark):
 def test_latest_importable_file(spark):
     df = files(spark, GOOD, "[]", "[1,")
     assert [r["file_name"] for r in I.latest_importable(df).collect()] == ["f1.json"]
+
+
+def test_number_text_follows_javascript(spark):
+    # Made-up notes holding numbers in several JSON spellings.
+    body = ('[{"observacao": 1e-4}, {"observacao": 1.2345e3}, {"observacao": 1.5e-7},'
+            ' {"observacao": 1e21}, {"observacao": 2.50}, {"observacao": 12345678901}]')
+    got = {r["ordinal"]: r["observacao"] for r in I.coerce_fields(I.elements(files(spark, body))).collect()}
+    assert got == {0: "0.0001", 1: "1234.5", 2: "1.5e-7", 3: "1e+21", 4: "2.5", 5: "12345678901"}
