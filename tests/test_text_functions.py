@@ -83,3 +83,17 @@ def test_form_email(spark, value, ok):
 def test_status_severity(spark):
     df = spark.createDataFrame([("ATIVO",), ("PENDENTE",), ("BLOQUEADO",), (" ATIVO",), ("",)], "s string")
     assert [r[0] for r in df.select(T.status_severity("s")).collect()] == ["ok", "warn", "bad", None, None]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_fold_matches_unicode_decomposition_on_tables(spark, data_dir, name):
+    import os
+
+    from tests import serial_rules as ref
+    folder = os.path.join(data_dir, name)
+    names = spark.read.parquet(os.path.join(folder, "signup_requests.parquet")).select(
+        F.explode(F.array("nome", "sobrenome")).alias("v"))
+    reg = spark.read.parquet(os.path.join(folder, "registry_rows.parquet")).select(
+        F.explode(F.array("nome_completo", "email", "endereco")).alias("v"))
+    rows = names.unionByName(reg).distinct().select("v", T.fold_text("v").alias("f")).collect()
+    assert [r["v"] for r in rows if r["f"] != ref.fold(r["v"])] == []
