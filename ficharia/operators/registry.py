@@ -192,7 +192,11 @@ def requests_already_registered(reg: DataFrame, raw_requests: DataFrame) -> Data
 # ----------------------------------------------------------------- changes
 
 def distinct_changes(raw_changes: DataFrame) -> DataFrame:
-    """One row per ``change_seq`` with text fields null -> ''."""
+    """One row per ``change_seq`` with text fields null -> ''.
+
+    Rows sharing a ``change_seq`` are identical copies, so callers filter the
+    raw rows (by op or batch) before this step and the filter reaches the scan.
+    """
     return (raw_changes.dropDuplicates(["change_seq"])
             .select("change_seq", "batch_no", "changed_at", "op", "id",
                     *[T.blank_if_null(f).alias(f) for f in ENTRY_FIELDS]))
@@ -318,14 +322,14 @@ def apply_change_batch(table: DataFrame, batch: DataFrame, last_clear=NOT_LOOKED
 
 def upsert_rows(reg: DataFrame, raw_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply every exact 'edit' change to ``reg``; returns (result, rejects)."""
-    edits = checked_changes(distinct_changes(raw_changes)).filter(F.col("op") == "edit")
+    edits = checked_changes(distinct_changes(raw_changes.filter(F.col("op") == "edit")))
     table, rejects = apply_edits(reg.select(*REGISTRY_COLUMNS), edits)
     return dense_index(table, ["pos"]), rejects
 
 
 def cpf_conflicts(reg: DataFrame, raw_changes: DataFrame) -> DataFrame:
     """Insert/edit changes whose digit CPF is held by a row with another id."""
-    ch = distinct_changes(raw_changes).filter(F.col("op").isin("insert", "edit"))
+    ch = distinct_changes(raw_changes.filter(F.col("op").isin("insert", "edit")))
     ch = ch.select("change_seq", F.col("id").alias("change_id"), T.digits_only("cpf").alias("cpf"))
     holders = reg.groupBy("cpf").agg(F.collect_set("id").alias("_ids"),
                                      F.max(F.col("id").isNull()).alias("_null_id"))

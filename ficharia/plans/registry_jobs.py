@@ -179,13 +179,13 @@ def duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def deleted_rows(spark: SparkSession, base: str) -> DataFrame:
     """Registry rows left after every exact 'delete' change."""
-    ch = R.distinct_changes(_changes(spark, base)).filter(F.col("op") == "delete")
+    ch = R.distinct_changes(_changes(spark, base).filter(F.col("op") == "delete"))
     return R.delete_by_id(_registry(spark, base), ch).select("pos", "id")
 
 
 def edit_targets(spark: SparkSession, base: str) -> DataFrame:
     """Full first record for each id an exact 'edit' change names."""
-    ch = R.distinct_changes(_changes(spark, base)).filter(F.col("op") == "edit")
+    ch = R.distinct_changes(_changes(spark, base).filter(F.col("op") == "edit"))
     return R.lookup_by_id(_registry(spark, base), ch)
 
 
@@ -264,7 +264,7 @@ def edits_applied(spark: SparkSession, base: str) -> DataFrame:
 def first_batch_applied(spark: SparkSession, base: str) -> DataFrame:
     """Apply delivery batch 0 to the stored registry; store snapshot and rejects."""
     out = run_dir(spark, "apply_change_batch")
-    batch = R.distinct_changes(_changes(spark, base)).filter(F.col("batch_no") == 0)
+    batch = R.distinct_changes(_changes(spark, base).filter(F.col("batch_no") == 0))
     cached: list[DataFrame] = []
     table, rejects = R.apply_change_batch(_registry(spark, base), batch, cached=cached)
     snapshots.save_snapshot(table.select(*R.REGISTRY_COLUMNS), f"{out}/registry", 1, rejects=rejects)
