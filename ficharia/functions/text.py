@@ -89,10 +89,12 @@ FOLD_FROM, FOLD_TO = _build_fold_map()
 
 
 def col_or_name(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
 def blank_if_null(c: Column | str) -> Column:
+    """The value, or '' when null."""
     return F.coalesce(col_or_name(c), F.lit(""))
 
 
@@ -112,6 +114,7 @@ def digits_only(c: Column | str) -> Column:
 
 
 def cpf_ok(c: Column | str) -> Column:
+    """True when exactly eleven ASCII digits remain."""
     return F.length(digits_only(c)) == 11
 
 
@@ -134,6 +137,7 @@ def normalize_status(c: Column | str) -> Column:
 
 
 def status_label(c: Column | str) -> Column:
+    """The status upper-cased (full case mapping), not trimmed."""
     return F.upper(blank_if_null(c))
 
 
@@ -183,6 +187,7 @@ def html_trim(c: Column | str) -> Column:
 
 
 def form_email_ok(c: Column | str) -> Column:
+    """True when the value passes the entry form's e-mail pattern."""
     return F.coalesce(html_trim(blank_if_null(c)).rlike(FORM_EMAIL_PATTERN), F.lit(False))
 
 

@@ -180,6 +180,7 @@ def invalid_reason() -> Column:
 
 
 def drop_invalid(coerced: DataFrame) -> DataFrame:
+    """Coerced rows passing the name, CPF and e-mail checks."""
     return coerced.filter(invalid_reason().isNull())
 
 

@@ -151,6 +151,7 @@ def parse_mail(mail: DataFrame) -> DataFrame:
 
 
 def malformed_messages(parsed: DataFrame) -> DataFrame:
+    """Parsed e-mails that are not complete messages, with the reason."""
     return parsed.filter(F.col("malformed").isNotNull()).select(
         "path", "received_at", F.col("malformed").alias("reason"))
 
@@ -188,6 +189,7 @@ def classify(filename: Column, keywords: list[tuple[int, str, str]]) -> Column:
 
 
 def classify_documents(attachments: DataFrame, keywords: list[tuple[int, str, str]]) -> DataFrame:
+    """Attachments with the document type of their file name."""
     return attachments.withColumn("doc_type", classify(F.col("filename"), keywords))
 
 

@@ -28,6 +28,7 @@ CHANGE_OPS = ["insert", "edit", "delete", "clear"]
 
 
 def registry_schema_select(df: DataFrame) -> DataFrame:
+    """The registry columns with their stored types."""
     return df.select(F.col("pos").cast("bigint"), F.col("id").cast("bigint"),
                      *[F.col(c).cast("string") for c in REGISTRY_FIELDS])
 
@@ -55,6 +56,7 @@ def next_id(reg: DataFrame) -> DataFrame:
 
 
 def next_id_value(reg: DataFrame) -> int:
+    """The next free id as a Python int (one small aggregate)."""
     return int(next_id(reg).first()["next_id"])
 
 

@@ -35,10 +35,12 @@ def matches_status(status: str | None) -> Column | None:
 
 
 def search_text(reg: DataFrame, query: str | None) -> DataFrame:
+    """Rows whose folded searchable text contains the folded query."""
     return reg.filter(matches_text(query))
 
 
 def filter_status(reg: DataFrame, status: str | None) -> DataFrame:
+    """Rows whose upper-cased status equals the upper-cased choice; empty keeps all."""
     cond = matches_status(status)
     return reg if cond is None else reg.filter(cond)
 
@@ -52,6 +54,7 @@ def search_registry(reg: DataFrame, query: str | None, status: str | None) -> Da
 
 
 def count_matches(reg: DataFrame, query: str | None, status: str | None) -> DataFrame:
+    """One row: how many rows match both the text and the status."""
     hits = filter_status(search_text(reg, query), status)
     return hits.agg(F.count(F.lit(1)).cast("bigint").alias("matches"))
 

@@ -36,23 +36,28 @@ def _save_latest(rows: DataFrame, latest: DataFrame, root: str) -> DataFrame:
 
 
 def failed_imports(spark: SparkSession, base: str) -> DataFrame:
+    """Uploaded import files that cannot be imported, with the reason."""
     return I.failed_files(_files(spark, base))
 
 
 def coerced_elements(spark: SparkSession, base: str) -> DataFrame:
+    """Object elements of importable files as the eleven registry fields."""
     return I.coerce_fields(I.elements(_files(spark, base))).drop("uploaded_at")
 
 
 def element_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Each imported element's id: its own when usable, else its 1-based position."""
     return coerced_elements(spark, base).select("file_name", "ordinal", "id")
 
 
 def valid_elements(spark: SparkSession, base: str) -> DataFrame:
+    """Coerced import rows passing the three basic checks, before CPF dedupe."""
     return I.drop_invalid(I.coerce_fields(I.elements(_files(spark, base)))).select(
         "file_name", "ordinal", "cpf", "email")
 
 
 def skipped_elements(spark: SparkSession, base: str) -> DataFrame:
+    """Import elements the import skips, with the reason."""
     return I.skipped_elements(_files(spark, base))
 
 

@@ -30,6 +30,7 @@ def required(spark: SparkSession, base: str) -> dict[str, str]:
 
 
 def reply_templates(spark: SparkSession, base: str) -> dict[str, dict]:
+    """The reply wordings of the small, fixed letter_templates table by kind."""
     rows = read_table(spark, base, "letter_templates").filter(
         F.col("template_key").isin(REPLY_KINDS)).collect()
     return {r["template_key"]: r.asDict() for r in rows}
@@ -53,12 +54,14 @@ class Mailbox:
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
+    """One request per distinct Message-ID, from its earliest stored copy."""
     box = Mailbox(spark, base)
     return box.requests.select("request_id", "path", "received_at", "sender", "subject", "body",
                                "attachment_count")
 
 
 def malformed(spark: SparkSession, base: str) -> DataFrame:
+    """Stored e-mails that are not complete messages, quarantined with the reason."""
     out = run_dir(spark, "malformed_messages")
     bad = IN.malformed_messages(IN.parse_mail(read_table(spark, base, "mail_drops")))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -66,10 +69,12 @@ def malformed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attachments(spark: SparkSession, base: str) -> DataFrame:
+    """Every attachment of every request with decoded name, media type and size."""
     return Mailbox(spark, base).attachments
 
 
 def without_attachments(spark: SparkSession, base: str) -> DataFrame:
+    """Requests that arrived with nothing attached."""
     box = Mailbox(spark, base)
     return box.requests.filter(F.col("attachment_count") == 0).select(
         "request_id", "sender", "received_at")
@@ -84,19 +89,23 @@ def land(box: Mailbox, out: str) -> DataFrame:
 
 
 def landed_attachments(spark: SparkSession, base: str) -> DataFrame:
+    """Every attachment's decoded bytes and digest, written to the downloads area."""
     out = run_dir(spark, "land_attachments")
     return land(Mailbox(spark, base, out), out)
 
 
 def classified(spark: SparkSession, base: str) -> DataFrame:
+    """Each attachment's document type from the words of its folded file name."""
     return Mailbox(spark, base).docs.select("request_id", "attachment_no", "filename", "doc_type")
 
 
 def completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: attachment count, document types found, and completeness."""
     return Mailbox(spark, base).checked.select("request_id", "attachment_count", "doc_types", "complete")
 
 
 def missing(spark: SparkSession, base: str) -> DataFrame:
+    """Per request with attachments, the required document types it lacks."""
     box = Mailbox(spark, base)
     return IN.missing_documents(box.checked, box.required)
 
@@ -112,16 +121,19 @@ def route(box: Mailbox, out: str) -> DataFrame:
 
 
 def routed(spark: SparkSession, base: str) -> DataFrame:
+    """Each attachment filed under ok or pending by its request's completeness."""
     out = run_dir(spark, "route_documents")
     return route(Mailbox(spark, base, out), out)
 
 
 def replies(spark: SparkSession, base: str) -> DataFrame:
+    """Drafted replies to incomplete requests: ask for documents or list what is missing."""
     box = Mailbox(spark, base)
     return IN.customer_replies(box.checked, box.required, reply_templates(spark, base)).drop("reply_sender")
 
 
 def forwards(spark: SparkSession, base: str) -> DataFrame:
+    """Complete requests with a manifest of their files, handed to the next desk."""
     out = run_dir(spark, "forward_valid")
     box = Mailbox(spark, base, out)
     manifest = IN.forward_valid(box.checked, box.docs)
@@ -130,11 +142,13 @@ def forwards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's final state: pending, forwarded or concluded by a confirmation."""
     box = Mailbox(spark, base)
     return IN.request_outcomes(box.checked, read_table(spark, base, "forward_receipts"))
 
 
 def reply_messages(box: Mailbox, templates: dict[str, dict]) -> DataFrame:
+    """Drafted replies as outbox messages, with unusable recipients reported."""
     drafted = IN.customer_replies(box.checked, box.required, templates)
     msgs = drafted.withColumnRenamed("reply_sender", "sender")
     return M.compose_messages(msgs, with_attachment=False).select(
@@ -142,6 +156,7 @@ def reply_messages(box: Mailbox, templates: dict[str, dict]) -> DataFrame:
 
 
 def reply_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """Write the reply outbox and its dead letters; return the outbox."""
     out = run_dir(spark, "reply_outbox")
     box = Mailbox(spark, base, out)
     msgs = reply_messages(box, reply_templates(spark, base))
@@ -169,6 +184,7 @@ def intake_triage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Classified attachments per UTC month and document type."""
     box = Mailbox(spark, base)
     docs = box.docs.join(box.requests.select("request_id", "received_at"), "request_id")
     month = F.date_format(TX.utc_wall_clock("received_at"), "yyyy-MM")

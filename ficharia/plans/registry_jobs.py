@@ -75,14 +75,17 @@ def birth_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalized_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct request as the person record the entry form would store, unvalidated."""
     return Q.normalize_requests(_requests(spark, base))
 
 
 def basic_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct request with its first failing basic check: name, cpf or email."""
     return Q.validate_rows(_requests(spark, base))
 
 
 def form_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct request with its first failing entry-form rule."""
     return Q.check_form_constraints(_requests(spark, base))
 
 
@@ -99,6 +102,7 @@ def bulk_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bulk_load_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every request the bulk load refuses, with the first rule it breaks."""
     return load_into_empty_registry(spark, base)[1]
 
 
@@ -126,6 +130,7 @@ def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_per_cpf(spark: SparkSession, base: str) -> DataFrame:
+    """Per CPF, the earliest request passing the basic checks and how many passed."""
     return R.dedup_first_cpf(_requests(spark, base)).drop("landed_at")
 
 
@@ -136,6 +141,7 @@ def new_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def next_free_id(spark: SparkSession, base: str) -> DataFrame:
+    """The next free customer id of the stored registry."""
     return R.next_id(_registry(spark, base))
 
 
@@ -154,26 +160,31 @@ def insert_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def already_registered(spark: SparkSession, base: str) -> DataFrame:
+    """Valid requests with whether their CPF is stored and under which ids."""
     return R.requests_already_registered(_registry(spark, base), _requests(spark, base))
 
 
 # ---------------------------------------------------------- registry views
 
 def severities(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored row's upper-cased status and the badge severity it shows."""
     reg = _registry(spark, base)
     return reg.select("pos", T.status_label("status").alias("status_label")).withColumn(
         "severity", T.status_severity("status_label"))
 
 
 def statuses(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per upper-cased status with its severity."""
     return R.status_counts(_registry(spark, base))
 
 
 def display_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored row's dense 0-based display index."""
     return R.display_order(_registry(spark, base)).select("row_index", "pos", "id")
 
 
 def duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Ids held by more than one stored row, which lookups and edits cannot fully reach."""
     return R.registry_duplicate_ids(_registry(spark, base))
 
 
@@ -190,30 +201,37 @@ def edit_targets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conflicting_cpfs(spark: SparkSession, base: str) -> DataFrame:
+    """Insert and edit changes whose CPF already belongs to a row with another id."""
     return R.cpf_conflicts(_registry(spark, base), _changes(spark, base))
 
 
 def text_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows whose folded names, CPF or e-mail contain the search text."""
     return S.search_text(_registry(spark, base), SEARCH_QUERY).select("pos", "id")
 
 
 def status_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows whose upper-cased status equals the chosen status."""
     return S.filter_status(_registry(spark, base), SEARCH_STATUS).select("pos", "id")
 
 
 def registry_search(spark: SparkSession, base: str) -> DataFrame:
+    """Rows matching both text and status, numbered in display order, for the list view."""
     return S.search_registry(_registry(spark, base), SEARCH_QUERY, SEARCH_STATUS)
 
 
 def match_count(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows the text and status search returns."""
     return S.count_matches(_registry(spark, base), SEARCH_QUERY, SEARCH_STATUS)
 
 
 def extracted_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The seven form fields of every row in display order, as a form shows them."""
     return S.extract_all(_registry(spark, base)).drop("pos")
 
 
 def extracted_row(spark: SparkSession, base: str) -> DataFrame:
+    """The seven form fields of the row at the shipped display index, clamped."""
     return S.extract_nth(spark, _registry(spark, base), SHIPPED_INDEX).drop("id")
 
 
@@ -225,6 +243,7 @@ def cpf_lookups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extracted_by_cpf(spark: SparkSession, base: str) -> DataFrame:
+    """For each CPF text in the requests, the first registry row its search finds."""
     return S.extract_by_cpf(_registry(spark, base), cpf_lookups(spark, base))
 
 

@@ -29,6 +29,7 @@ def _done_ids(spark: SparkSession, results: str, batch_id: int) -> DataFrame | N
 def triage_micro_batch(mail: DataFrame, batch_id: int, root: str,
                        keywords: list[tuple[int, str, str]], required: dict[str, str],
                        templates: dict[str, dict]) -> None:
+    """Triage one micro-batch of stored e-mails and write its outputs under its batch id."""
     spark = mail.sparkSession
     parsed = IN.parse_mail(mail)
     parsed.write.mode("overwrite").parquet(f"{root}/parsed/batch_id={batch_id}")
@@ -67,4 +68,5 @@ def run_intake_stream(spark: SparkSession, mail: DataFrame, root: str,
 
 
 def triage_results(spark: SparkSession, root: str) -> DataFrame:
+    """The triage rows written by every micro-batch so far."""
     return spark.read.parquet(f"{root}/results").drop("batch_id")

@@ -18,6 +18,7 @@ from ficharia.sinks import snapshots
 
 
 def apply_micro_batch(spark: SparkSession, rows: DataFrame, registry_root: str) -> None:
+    """Apply the delivery batches in one micro-batch, in ascending order, one version each."""
     marks = rows.groupBy("batch_no").agg(
         F.max(F.when(F.col("op") == "clear", F.col("change_seq"))).alias("last_clear")).collect()
     clears = {r["batch_no"]: r["last_clear"] for r in marks}
@@ -56,6 +57,7 @@ def run_change_stream(spark: SparkSession, changes: DataFrame, initial: DataFram
 
 
 def current_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The registry after the latest applied batch."""
     return snapshots.load_snapshot(spark, f"{root}/registry")
 
 
