@@ -73,3 +73,18 @@ def test_insert_rows_puts_new_rows_on_top(spark, data_dir):
     stored_cpfs = {r["cpf"] for r in reg.collect()}
     assert not ({r["cpf"] for r in new} & stored_cpfs)
     assert len(new) + rejects.count() == len(requests_of(folder))
+
+
+def test_reason_counts_sum_to_each_file(spark, data_dir):
+    from ficharia.plans import registry_jobs as J
+    folder = os.path.join(data_dir, "sf0.001")
+    counts = J.reject_reason_counts(spark, folder).collect()
+    per_file = {}
+    for r in counts:
+        per_file[r["source_file"]] = per_file.get(r["source_file"], 0) + r["requests"]
+    want = {}
+    for r in requests_of(folder):
+        want[r["source_file"]] = want.get(r["source_file"], 0) + 1
+    assert per_file == want
+    expected, rejected = ref.bulk_load(requests_of(folder))
+    assert sum(r["requests"] for r in counts if r["reason"] == "accepted") == len(expected)
