@@ -406,7 +406,8 @@ STATUS_MATCHES_SQL = """
 SELECT pos, id FROM registry_rows WHERE upper(status) = 'PENDENTE'
 """
 
-FIRST_PER_CPF_SQL = """
+# Distinct requests passing the three basic checks, as a common table expression.
+VALID_REQUESTS_CTE = """
 WITH req AS (
   SELECT DISTINCT source_file, line_no, landed_at,
          replace(replace(coalesce(nome, ''), chr(13), ''), chr(10), '') AS nome,
@@ -432,7 +433,18 @@ ok AS (
          '[^\\s\\x{0b}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}@]+@'
          || '[^\\s\\x{0b}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}@]+\\.'
          || '[^\\s\\x{0b}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{feff}@]+'))
+"""
+
+FIRST_PER_CPF_SQL = VALID_REQUESTS_CTE + """
 SELECT cpf, arg_min(source_file, (landed_at, source_file, line_no)) AS source_file,
        arg_min(line_no, (landed_at, source_file, line_no)) AS line_no, count(*) AS copies
 FROM ok GROUP BY cpf
 """
+
+ALREADY_REGISTERED_SQL = VALID_REQUESTS_CTE + """
+SELECT ok.source_file, ok.line_no, ok.cpf, count(r.id) > 0 AS registered,
+       coalesce(list_sort(list(DISTINCT r.id) FILTER (WHERE r.id IS NOT NULL)),
+                CAST([] AS BIGINT[])) AS registry_ids
+FROM ok LEFT JOIN registry_rows r ON r.cpf = ok.cpf
+GROUP BY ok.source_file, ok.line_no, ok.cpf
+"""

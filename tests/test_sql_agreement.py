@@ -23,6 +23,7 @@ CASES = [
     (J.severities, J.SEVERITIES_SQL),
     (J.status_matches, J.STATUS_MATCHES_SQL),
     (J.first_per_cpf, J.FIRST_PER_CPF_SQL),
+    (J.already_registered, J.ALREADY_REGISTERED_SQL),
 ]
 
 
