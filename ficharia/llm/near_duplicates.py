@@ -50,7 +50,7 @@ def minhash(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> n
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (digest of the set), ``signature`` and its low bytes ``code``."""
+    """``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``set_key`` (digest of the set), ``signature`` and its low bytes ``code``."""
     random = np.random.default_rng(5)
     factors = random.integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
     offsets = random.integers(0, 1 << 63, COORDINATES, np.uint64)
@@ -69,12 +69,13 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 signatures.append(values.astype(np.int32))
                 codes.append(values.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(signatures, pa.list_(pa.int32())), pa.array(codes, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature", "code"])
+                ["doc_id", "text_key", "n_shingles", "set_key", "signature", "code"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, signature array<int>, code binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                       F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, set_key binary, signature array<int>, code binary")
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``set_key`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` (xxhash64 of the text) for every row of ``docs``.
 
     Documents with Jaccard similarity of 0.75 or more over their distinct
     5-word shingles are linked; ``component_id`` is the smallest doc_id that
@@ -208,12 +209,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = materialize(classes.select("set_key", "doc_id").join(found, "doc_id", "left")
                         .select("set_key", F.coalesce("component", "doc_id").alias("component")), "near-duplicates")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), "set_key")
+    return (sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
-            .select("doc_id", "n_shingles", "component_id", "kept", "set_key"))
+            .select("doc_id", "n_shingles", "component_id", "kept", "text_key"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicates(read_table(spark, base, "documents")).drop("set_key")
+    return near_duplicates(read_table(spark, base, "documents")).drop("text_key")

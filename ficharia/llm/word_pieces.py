@@ -273,9 +273,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = F
     replaced; rows are neither dropped nor merged.
     """
     docs = docs.drop("token_ids", "n_tokens", "decoded")
-    fields = docs.schema.jsonValue()["fields"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields) + ", token_ids binary, n_tokens long"
-    assert len(fields) == len(docs.columns)
 
     def encode(batches):
         encoder = Encoder(vocabulary)
