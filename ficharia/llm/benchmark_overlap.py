@@ -104,8 +104,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         merged["hit"].cast("long").alias("n_hit"), F.count("*").alias("n_texts"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("hit_words")), "benchmark-overlap")
-    return (docs.withColumn("doc", key).join(per_doc, "doc", "left").drop("doc", "n_texts")
-            .withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
+    # Words are counted before the join, so that callers who don't need the text don't have it shuffled.
+    return (docs.withColumn("doc", key).withColumn("n_words", F.size(words(F.col("text"))).cast("long"))
+            .join(per_doc.hint("merge"), "doc", "left").drop("doc", "n_texts")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("long"))
             .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>"))))
 
