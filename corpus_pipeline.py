@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document with the smallest doc_id of each group stays, once even if its row is repeated; rows without doc_id stay."""
     others = near_duplicates(docs).where("NOT kept").select("doc_id", "text_key").distinct()
     repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.withColumn("text_key", F.xxhash64("text")).join(others, ["doc_id", "text_key"], "left_anti")
+    left = docs.withColumn("text_key", F.xxhash64("text")).join(others.hint("merge"), ["doc_id", "text_key"], "left_anti")
     again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
     return left.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
 
