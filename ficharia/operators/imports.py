@@ -19,6 +19,7 @@ from ficharia.operators.requests import REGISTRY_FIELDS
 
 IMPORT_KEYS = ["id", "nome", "sobrenome", "nome_completo", "cpf", "email", "telefone",
                "nascimento", "status", "endereco", "observacao"]
+END_MARK = "end of the import file"
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Decimal notation a string id may use: sign, digits, fraction, exponent.
 DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -35,7 +36,11 @@ def parse_files(files: DataFrame) -> DataFrame:
         # Each file is parsed whole by one task; spread few large files over the cores.
         files = files.repartition(cores, "file_name")
     body = F.regexp_replace("body", "\\A\ufeff", "")
-    parsed = files.withColumn("doc", F.try_parse_json(body))
+    # Parsing stops after the first value; a mark behind it shows whether the text ended there.
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get("framed", "$[1]", "string") == END_MARK) & F.try_variant_get("framed", "$[2]", "variant").isNull()
+    parsed = files.withColumn("framed", framed).withColumn(
+        "doc", F.when(whole, F.try_variant_get("framed", "$[0]", "variant"))).drop("framed")
     kind = F.schema_of_variant("doc")
     return parsed.withColumn(
         "error",
@@ -121,10 +126,11 @@ def given_id(v: Column, t: Column) -> Column:
     """A usable id from value ``v`` of type ``t``: a non-zero integer in bigint range."""
     dbl = F.try_variant_get(v, "$", "double")
     s = T.js_trim(v.cast("string"))
-    from_double = F.when(dbl == F.floor(dbl), dbl.try_cast("bigint"))
+    in_range = lambda x: (x == F.floor(x)) & (x >= -2.0 ** 63) & (x < 2.0 ** 63)
+    from_double = F.when(in_range(dbl), dbl.try_cast("bigint"))
     s_dbl = s.try_cast("double")
     from_string = (F.when(s.rlike(r"\A[+-]?[0-9]+\z"), s.try_cast("bigint"))
-                    .when(s.rlike(DECIMAL_TEXT) & (s_dbl == F.floor(s_dbl)), s_dbl.try_cast("bigint")))
+                    .when(s.rlike(DECIMAL_TEXT) & in_range(s_dbl), s_dbl.try_cast("bigint")))
     n = (F.when(t.isin(INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
           .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), from_double)
           .when(t == "STRING", from_string)

@@ -53,6 +53,14 @@ def _decode_words(value: str | None) -> str | None:
         return value
 
 
+def _parts(msg) -> Iterator:
+    """The message and its MIME parts; an attached e-mail is one part, not looked into."""
+    yield msg
+    if msg.get_content_maintype() == "multipart" and msg.is_multipart():
+        for part in msg.get_payload():
+            yield from _parts(part)
+
+
 def parse_message(raw: bytes) -> dict:
     """Split one stored e-mail into request fields and attachments.
 
@@ -76,15 +84,15 @@ def parse_message(raw: bytes) -> dict:
     if not mid:
         out["malformed"] = "no_message_id"
         return out
-    if msg.is_multipart():
-        for part in msg.walk():
-            if part.is_multipart():
-                boundary = part.get_boundary()
-                closing = re.compile(rb"(?m)^--" + re.escape(boundary.encode("utf-8", "replace"))
-                                     + rb"--[ \t]*\r?$") if boundary else None
-                if closing is None or not closing.search(raw):
-                    out["malformed"] = "unterminated_multipart"
-                    return out
+    parts = list(_parts(msg))
+    for part in parts:
+        if part.get_content_maintype() == "multipart":
+            boundary = part.get_boundary()
+            closing = re.compile(rb"(?m)^--" + re.escape(boundary.encode("utf-8", "replace"))
+                                 + rb"--[ \t]*\r?$") if boundary else None
+            if closing is None or not closing.search(raw):
+                out["malformed"] = "unterminated_multipart"
+                return out
     out["request_id"] = mid
     try:
         sender = msg["From"]
@@ -95,8 +103,8 @@ def parse_message(raw: bytes) -> dict:
     out["sender"] = (addr or "").lower()
     out["subject"] = str(msg.get("Subject", "") or "")
     n = 0
-    for part in msg.walk():
-        if part.is_multipart():
+    for part in parts:
+        if part.get_content_maintype() == "multipart":
             continue
         name = part.get_param("filename", header="content-disposition")
         if name is None:
@@ -104,7 +112,8 @@ def parse_message(raw: bytes) -> dict:
         if name is not None:
             from email.utils import collapse_rfc2231_value
             filename = _decode_words(collapse_rfc2231_value(name))
-            payload = part.get_payload(decode=True) or b""
+            payload = (part.get_payload(0).as_bytes() if part.is_multipart()
+                       else part.get_payload(decode=True) or b"")
             out["attachments"].append({
                 "attachment_no": n, "filename": filename,
                 "media_type": part.get_content_type().lower(),
@@ -115,7 +124,10 @@ def parse_message(raw: bytes) -> dict:
                 out["body"] = part.get_content()
             except Exception:
                 payload = part.get_payload(decode=True) or b""
-                out["body"] = payload.decode(part.get_content_charset() or "utf-8", "replace")
+                try:
+                    out["body"] = payload.decode(part.get_content_charset() or "utf-8", "replace")
+                except LookupError:  # a charset that Python does not know
+                    out["body"] = payload.decode("utf-8", "replace")
     if out["body"] is None:
         out["body"] = ""
     return out

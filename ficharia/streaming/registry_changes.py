@@ -2,10 +2,11 @@
 
 The state is the versioned registry snapshot: version ``b + 1`` is the
 registry after delivery batch ``b`` and version 0 is the starting registry.
-Each micro-batch applies the batches it holds in ascending order, reading the
-latest complete version below ``b + 1`` and overwriting version ``b + 1``, so
-a micro-batch replayed after a failure rewrites the same versions and no
-batch is applied twice or skipped. Progress is checkpointed by Spark.
+Each micro-batch stores its changes and applies all batches from the lowest it
+holds in ascending order, reading the latest complete version below ``b + 1``
+and overwriting version ``b + 1``, so a micro-batch replayed after a failure
+rewrites the same versions and no batch is applied twice or skipped. Progress
+is checkpointed by Spark.
 """
 
 from __future__ import annotations
@@ -17,15 +18,26 @@ from ficharia.operators import registry as R
 from ficharia.sinks import snapshots
 
 
-def apply_micro_batch(spark: SparkSession, rows: DataFrame, registry_root: str) -> None:
-    """Apply the delivery batches in one micro-batch, in ascending order, one version each."""
-    marks = rows.groupBy("batch_no").agg(
+def apply_micro_batch(spark: SparkSession, rows: DataFrame, root: str, micro_batch: int) -> None:
+    """Store the received changes, then apply every delivery batch from the lowest received onwards.
+
+    A delivery batch split over micro-batches, or one that arrives after later
+    ones, is thereby applied whole and in its place.
+    """
+    registry_root = f"{root}/registry"
+    rows.write.mode("overwrite").parquet(f"{root}/received/micro_batch={micro_batch}")
+    received = spark.read.parquet(f"{root}/received/micro_batch={micro_batch}")
+    lowest = received.agg(F.min("batch_no")).first()[0]
+    if lowest is None:
+        return
+    stored = spark.read.schema(received.schema).parquet(f"{root}/received/*").filter(F.col("batch_no") >= lowest)
+    marks = stored.groupBy("batch_no").agg(
         F.max(F.when(F.col("op") == "clear", F.col("change_seq"))).alias("last_clear")).collect()
     clears = {r["batch_no"]: r["last_clear"] for r in marks}
     for b in sorted(clears):
         version = int(b) + 1
         table = snapshots.load_snapshot(spark, registry_root, before=version)
-        changes = R.distinct_changes(rows.filter(F.col("batch_no") == b))
+        changes = R.distinct_changes(stored.filter(F.col("batch_no") == b))
         cached: list[DataFrame] = []
         new_table, rejects = R.apply_change_batch(table, changes, clears[b], cached)
         snapshots.save_snapshot(new_table.select(*R.REGISTRY_COLUMNS), registry_root, version,
@@ -45,7 +57,7 @@ def run_change_stream(spark: SparkSession, changes: DataFrame, initial: DataFram
         snapshots.save_snapshot(initial.select(*R.REGISTRY_COLUMNS), registry_root, 0)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        apply_micro_batch(batch_df.sparkSession, batch_df, registry_root)
+        apply_micro_batch(batch_df.sparkSession, batch_df, root, batch_id)
 
     writer = (changes.writeStream.foreachBatch(each)
                      .option("checkpointLocation", f"{root}/checkpoint"))

@@ -79,3 +79,13 @@ def test_number_text_follows_javascript(spark):
             ' {"observacao": 1e21}, {"observacao": 2.50}, {"observacao": 12345678901}]')
     got = {r["ordinal"]: r["observacao"] for r in I.coerce_fields(I.elements(files(spark, body))).collect()}
     assert got == {0: "0.0001", 1: "1234.5", 2: "1.5e-7", 3: "1e+21", 4: "2.5", 5: "12345678901"}
+
+
+def test_text_behind_the_array_fails_the_file(spark):
+    # Made-up bodies for the test.
+    from ficharia.operators import imports
+    bodies = {"ok": "[1]", "space": " [1] \n", "text": "[1] garbage", "two": "[1][2]", "comma": "[1],[2]", "bracket": "[1]]", "empty": "",
+              "object": "{}", "none": "[]"}
+    files = spark.createDataFrame([(k, None, v) for k, v in bodies.items()], "file_name string, uploaded_at timestamp, body string")
+    errors = {r["file_name"]: r["error"] for r in imports.failed_files(files).collect()}
+    assert errors == {k: "parse" for k in ("text", "two", "comma", "bracket", "empty")} | {"object": "not_array"}

@@ -96,3 +96,19 @@ def test_classification_completeness_and_outcomes(spark):
     assert view["m2@x"][2] == ["form", "photo_id", "proof_of_residence"]
     forwarded = IN.forward_valid(checked, docs).collect()
     assert [r["files"] for r in forwarded] == [["Comprovante_Residência.pdf", "Ficha assinada.pdf", "RG_frente.jpg"]]
+
+
+def test_odd_messages_are_recorded_and_stop_nothing():
+    # Made-up messages for the test.
+    from ficharia.operators.intake import parse_message
+    head = b"From: a@x.test\r\nMessage-ID: <m@x>\r\nMIME-Version: 1.0\r\n"
+    cut = parse_message(head + b'Content-Type: multipart/mixed; boundary="b"\r\n\r\npreamble')
+    assert cut["malformed"] == "unterminated_multipart"
+    unknown = parse_message(head + b'Content-Type: text/plain; charset="x-none"\r\n\r\nol\xc3\xa1')
+    assert (unknown["malformed"], unknown["body"]) == (None, "olá")
+    inner = b'Subject: fw\r\nContent-Type: multipart/mixed; boundary="cut"\r\n\r\nno end\r\n'
+    attached = parse_message(head + b'Content-Type: multipart/mixed; boundary="b"\r\n\r\n--b\r\nContent-Type: text/plain\r\n\r\nhi\r\n'
+                             b'--b\r\nContent-Type: message/rfc822\r\nContent-Disposition: attachment; filename="old.eml"\r\n\r\n'
+                             + inner + b"--b--\r\n")
+    assert attached["malformed"] is None
+    assert [a["filename"] for a in attached["attachments"]] == ["old.eml"]

@@ -103,3 +103,16 @@ def test_intake_stream_handles_each_request_once(spark):
     outbox = spark.read.parquet(os.path.join(root, "outbox")).select("request_id").collect()
     assert sorted(r[0] for r in outbox) == ["m2@x", "m3@x"]
     assert spark.read.parquet(os.path.join(root, "results")).filter(F.col("request_id") == "m1@x").count() == 1
+
+
+def test_split_and_late_batches_lose_no_change(spark, small):
+    root = run_dir(spark, "test_change_order").replace("file:", "")
+    feed = os.path.join(root, "feed")
+    initial = R.registry_schema_select(spark.read.parquet(os.path.join(small, "registry_rows.parquet")).limit(0))
+    # The last batch arrives first and the first one in two halves.
+    for i, rows in enumerate([BATCHES[1], BATCHES[0][1:], BATCHES[0][:1]]):
+        write_batch(feed, i, rows)
+    stream = (spark.readStream.schema(spark.read.parquet(feed).schema).option("maxFilesPerTrigger", 1).parquet(feed + "/*"))
+    SR.run_change_stream(spark, stream, initial, root)
+    got = [(r["id"], r["nome"], r["cpf"]) for r in SR.current_registry(spark, root).collect()]
+    assert got == [(1, "Ana Maria", "11111111111")]
