@@ -105,7 +105,8 @@ def sample_by_quality(docs: DataFrame, labels: DataFrame, size: int | None = Non
     raw = gram_counts(docs)
     weights = np.zeros(BUCKETS)
     if target.sum():
-        weights = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+        # Observed against expected counts: one more of each leaves buckets that few examples can show near 0.
+        weights = np.log((target + 1) / (raw / raw.sum() * target.sum() + 1))
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([float(weights[hashed_grams(t)].sum()) for t in texts.to_pylist()], pa.float64())
