@@ -18,6 +18,8 @@ COORDINATES = 64
 MIN_MATCHES = 34
 #: Documents of a posting list, and bytes of shingle sets, that one comparison takes at most from one block.
 BLOCK_ROWS = 1024
+#: Texts of a candidate group that one comparison of whole sets takes at most from one block.
+SET_BLOCK_ROWS = 256
 BLOCK_BYTES = 8 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -203,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                           .select("set_key", "s.*"), "near-duplicates")
     groups = connected_components(candidate_links(classes)).withColumnRenamed("node", "doc_id")
     sizes = groups.join(classes.select("doc_id", "n_shingles"), "doc_id").groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") * 8 / BLOCK_BYTES)).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.count("*") / SET_BLOCK_ROWS, F.sum("n_shingles") * 8 / BLOCK_BYTES)).cast("int").alias("blocks"))
     dealt = materialize(groups.join(sizes, "component").select("doc_id", "component", "blocks"), "near-duplicates")
     found = connected_components(confirmed_links(docs, dealt)).withColumnRenamed("node", "doc_id")
     named = materialize(classes.select("set_key", "doc_id").join(found, "doc_id", "left")

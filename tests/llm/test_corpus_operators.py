@@ -54,7 +54,10 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 400)}
 
 
-def test_near_duplicates_equal_brute_force(spark, docs):
+def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch):
+    # Tiny blocks, so that the group of near copies is compared in several parts.
+    monkeypatch.setattr("ficharia.llm.near_duplicates.BLOCK_ROWS", 2)
+    monkeypatch.setattr("ficharia.llm.near_duplicates.SET_BLOCK_ROWS", 2)
     def shingles(t):
         w = (t or "").lower().split()
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
