@@ -21,7 +21,7 @@ from ficharia.operators.requests import (
     ARRIVAL, ENTRY_FIELDS, KEY, REGISTRY_FIELDS, basic_reason, checked_requests, entry_reason,
     single_line, stored_fields,
 )
-from ficharia.session import materialize_parts
+from ficharia.session import compact, materialize_parts
 
 REGISTRY_COLUMNS = ["pos", "id", *REGISTRY_FIELDS]
 CHANGE_OPS = ["insert", "edit", "delete", "clear"]
@@ -220,7 +220,7 @@ def delete_by_id(table: DataFrame, ids: DataFrame) -> DataFrame:
     return table.join(ids.select("id").filter(F.col("id").isNotNull()).distinct(), "id", "left_anti")
 
 
-def apply_edits(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_edits(table: DataFrame, edits: DataFrame, top: int = 0) -> tuple[DataFrame, DataFrame]:
     """Apply checked edits to ``table`` (with ``pos``); returns (table, rejects).
 
     An edit must pass the entry checks and its CPF may be held by no row of
@@ -228,33 +228,34 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFram
     It replaces the row with its id and the smallest ``pos`` in place, or is
     prepended (later edits on top) when no row has the id. Prepended rows take
     positions ``top - 1 - (change_seq - first change_seq)``: ordered, with gaps,
-    so no ranking pass is needed. The result keeps ``change_seq`` of the edit
+    so no ranking pass is needed; ``top`` is the smallest position of rows left
+    out of ``table``. The result keeps ``change_seq`` of the edit
     applied to each row (null when untouched).
     """
     bad = _reject(edits.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (edits.filter(F.col("reason").isNull())
                .select("change_seq", "batch_no", "op", "id", *stored_fields("_l_")))
-    ok = ok.join(cpf_holders(table), "cpf", "left")
+    ok = ok.join(cpf_holders(table).hint("merge"), "cpf", "left")
     conflict = F.coalesce(held_by_other(F.col("id")), F.lit(False))
     dup_held = _reject(ok.filter(conflict), F.lit("duplicate_cpf"))
     ok = ok.filter(~conflict).select("change_seq", "batch_no", "op", "id", *REGISTRY_FIELDS)
     latest = last_per_key(ok, "id", ["change_seq"], ["batch_no", "op", *REGISTRY_FIELDS])
     winners = first_per_key(latest, "cpf", ["change_seq"],
                             ["id", "batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
-    dup_edits = _reject(latest.join(winners.select("change_seq"), "change_seq", "left_anti"),
+    dup_edits = _reject(latest.join(winners.select("change_seq").hint("merge"), "change_seq", "left_anti"),
                         F.lit("duplicate_cpf"))
 
     first_rows = table.groupBy("id").agg(F.min("pos").alias("_first_pos"))
-    placed = winners.join(first_rows, "id", "left")
+    placed = winners.join(first_rows.hint("merge"), "id", "left")
     replaced = placed.filter(F.col("_first_pos").isNotNull()).select(
         F.col("_first_pos").alias("pos"), *[F.col(c).alias("_e_" + c) for c in ["id", *REGISTRY_FIELDS]],
         "change_seq")
-    t = table.join(replaced, "pos", "left").select(
+    t = table.join(replaced.hint("merge"), "pos", "left").select(
         "pos",
         *[F.when(F.col("change_seq").isNotNull(), F.col("_e_" + c)).otherwise(F.col(c)).alias(c)
           for c in ["id", *REGISTRY_FIELDS]],
         "change_seq")
-    stats = scalars(table, _top=F.coalesce(F.min("pos"), F.lit(0)))
+    stats = scalars(table, _top=F.least(F.min("pos"), F.lit(top)))
     first_seq = scalars(edits, _c0=F.min("change_seq"))
     prepended = attach(attach(placed.filter(F.col("_first_pos").isNull()), stats), first_seq).select(
         (F.col("_top") - 1 - (F.col("change_seq") - F.col("_c0"))).alias("pos"),
@@ -262,24 +263,25 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFram
     return t.unionByName(prepended), bad.unionByName(dup_held).unionByName(dup_edits)
 
 
-def apply_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_inserts(table: DataFrame, inserts: DataFrame, top: int = 0, top_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """Prepend passing inserts with CPFs unused in ``table``; returns (table, rejects).
 
     The k-th winning insert (by change_seq) gets id ``next_id + k - 1``;
-    newer inserts go higher.
+    newer inserts go higher. ``top`` and ``top_id`` are the smallest position
+    and the highest id of rows left out of ``table``.
     """
     bad = _reject(inserts.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (inserts.filter(F.col("reason").isNull())
                  .select("change_seq", "batch_no", "op", *stored_fields("_l_")))
-    held = table.select("cpf").distinct()
+    held = table.select("cpf").distinct().hint("merge")
     free = ok.join(held, "cpf", "left_anti")
     dup_held = _reject(ok.join(held, "cpf", "left_semi"), F.lit("duplicate_cpf"))
     winners = first_per_key(free, "cpf", ["change_seq"],
                             ["batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
-    dup_new = _reject(free.join(winners.select("change_seq"), "change_seq", "left_anti"),
+    dup_new = _reject(free.join(winners.select("change_seq").hint("merge"), "change_seq", "left_anti"),
                       F.lit("duplicate_cpf"))
-    stats = scalars(table, _top=F.coalesce(F.min("pos"), F.lit(0)),
-                    _base=F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(0)) + 1)
+    stats = scalars(table, _top=F.least(F.min("pos"), F.lit(top)),
+                    _base=F.greatest(F.max("id"), F.lit(top_id), F.lit(0)) + 1)
     new_rows = attach(dense_index(winners, ["change_seq"], "_k"), stats).select(
         (F.col("_top") - 1 - F.col("_k")).alias("pos"), (F.col("_base") + F.col("_k")).alias("id"),
         *REGISTRY_FIELDS, "change_seq")
@@ -287,39 +289,49 @@ def apply_inserts(table: DataFrame, inserts: DataFrame) -> tuple[DataFrame, Data
         bad.unionByName(dup_held).unionByName(dup_new)
 
 
-NOT_LOOKED_UP = object()
-
-
-def apply_change_batch(table: DataFrame, batch: DataFrame, last_clear=NOT_LOOKED_UP,
+def apply_change_batch(table: DataFrame, batch: DataFrame,
                        cached: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one delivery batch: clears, deletes, edits, then inserts.
 
     ``table`` has ``pos``, ``id`` and the ten fields; ``batch`` holds the
     batch's distinct changes. Returns the new table (same columns plus
     ``change_seq`` of the change that last wrote each row) and the rejects
-    ``(change_seq, batch_no, op, reason)``. ``last_clear`` is the batch's
-    last clear ``change_seq`` or None (looked up when not given). The batch's
-    checked changes feed every step, so they are persisted (and appended to
-    ``cached`` for the caller to release after writing); the table after
-    edits and the edit rejects are read by later steps, so lineage is cut
-    there: both are written in one job to the shared folder and read back.
+    ``(change_seq, batch_no, op, reason)``.
+
+    The rules only ever look at rows whose id or CPF occurs in the batch, so
+    those are taken out of the table first, and all other rows pass straight to
+    the result. The checked changes and the rows taken out are persisted (and
+    appended to ``cached`` for the caller to release after writing). Later
+    steps read the rows after edits and the edit rejects several times, so both
+    are written in one job to the shared folder and read back.
     """
     ch = checked_changes(batch).persist()
-    if cached is not None:
-        cached.append(ch)
-    if last_clear is NOT_LOOKED_UP:
-        last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
+    last_clear = ch.agg(F.max(F.when(F.col("op") == "clear", F.col("change_seq")))).first()[0]
+    ch = compact(ch)
     if last_clear is not None:
         table = table.limit(0)
         ch = ch.filter(F.col("change_seq") > F.lit(last_clear))
-    table = table.select(*REGISTRY_COLUMNS)
     bad_op = _reject(ch.filter(~F.col("op").isin(CHANGE_OPS)), F.lit("op"))
-    t1 = delete_by_id(table, ch.filter(F.col("op") == "delete"))
-    t2, edit_rejects = apply_edits(t1, ch.filter(F.col("op") == "edit"))
-    staged = materialize_parts({"table": t2, "rejects": edit_rejects}, "registry_after_edits")
-    t2, edit_rejects = staged["table"], staged["rejects"]
-    t3, insert_rejects = apply_inserts(t2, ch.filter(F.col("op") == "insert"))
-    return t3, bad_op.unionByName(edit_rejects).unionByName(insert_rejects)
+
+    ids = (ch.filter(F.col("op").isin("delete", "edit") & F.col("id").isNotNull())
+             .groupBy("id").agg(F.max(F.col("op") == "delete").alias("_deleted")))
+    cpfs = (ch.filter(F.col("op").isin("insert", "edit") & F.col("reason").isNull())
+              .select(F.col("cpf_digits").alias("cpf")).distinct().withColumn("_named", F.lit(True)))
+    marked = (compact(table.select(*REGISTRY_COLUMNS)).join(ids, "id", "left").join(cpfs, "cpf", "left")
+              .filter(~F.coalesce("_deleted", F.lit(False))))
+    is_touched = F.col("_deleted").isNotNull() | F.col("_named").isNotNull()
+    others = marked.filter(~is_touched).select(*REGISTRY_COLUMNS)
+    touched = marked.filter(is_touched).select(*REGISTRY_COLUMNS).persist()
+    touched.count()
+    if cached is not None:
+        cached += [ch, touched]
+    top, top_id = (v or 0 for v in others.agg(F.min("pos"), F.max("id")).first())
+
+    edited, edit_rejects = apply_edits(compact(touched), ch.filter(F.col("op") == "edit"), top)
+    staged = materialize_parts({"table": edited, "rejects": edit_rejects}, "registry_after_edits")
+    result, insert_rejects = apply_inserts(compact(staged["table"]), ch.filter(F.col("op") == "insert"), top, top_id)
+    return (others.unionByName(result, allowMissingColumns=True),
+            bad_op.unionByName(staged["rejects"]).unionByName(insert_rejects))
 
 
 def upsert_rows(reg: DataFrame, raw_changes: DataFrame) -> tuple[DataFrame, DataFrame]:

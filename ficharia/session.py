@@ -34,6 +34,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ficharia/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def compact(df: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
+    """Read a stored table in as few tasks as its size allows.
+
+    Joins and groups over tables of a single task need no shuffle, so small
+    batches run in few stages; larger tables keep one task per ``task_bytes``.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.coalesce(min(max(1, -(-size // task_bytes)), 1 << 20))
+
+
 def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
     """Cut lineage: write ``df`` once to a fresh folder in the shared folder and read it back.
 

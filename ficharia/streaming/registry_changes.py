@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ficharia.operators import registry as R
+from ficharia.session import compact
 from ficharia.sinks import snapshots
 
 
@@ -24,24 +25,19 @@ def apply_micro_batch(spark: SparkSession, rows: DataFrame, root: str, micro_bat
     A delivery batch split over micro-batches, or one that arrives after later
     ones, is thereby applied whole and in its place.
     """
-    registry_root = f"{root}/registry"
-    rows.write.mode("overwrite").parquet(f"{root}/received/micro_batch={micro_batch}")
-    received = spark.read.parquet(f"{root}/received/micro_batch={micro_batch}")
-    lowest = received.agg(F.min("batch_no")).first()[0]
-    if lowest is None:
-        return
-    stored = spark.read.schema(received.schema).parquet(f"{root}/received/*").filter(F.col("batch_no") >= lowest)
-    marks = stored.groupBy("batch_no").agg(
-        F.max(F.when(F.col("op") == "clear", F.col("change_seq"))).alias("last_clear")).collect()
-    clears = {r["batch_no"]: r["last_clear"] for r in marks}
-    for b in sorted(clears):
-        version = int(b) + 1
-        table = snapshots.load_snapshot(spark, registry_root, before=version)
-        changes = R.distinct_changes(stored.filter(F.col("batch_no") == b))
+    registry_root, received = f"{root}/registry", f"{root}/received"
+    (rows.filter(F.col("batch_no").isNotNull()).write.mode("overwrite").partitionBy("batch_no")
+         .parquet(f"{received}/micro_batch={micro_batch}"))
+    new = snapshots.partition_values(spark, f"{received}/micro_batch={micro_batch}/batch_no=*")
+    for b in snapshots.partition_values(spark, f"{received}/micro_batch=*/batch_no=*"):
+        if not new or b < new[0]:
+            continue
+        stored = (spark.read.schema(rows.schema).option("basePath", received)
+                       .parquet(f"{received}/micro_batch=*/batch_no={b}"))
+        table = snapshots.load_snapshot(spark, registry_root, before=b + 1)
         cached: list[DataFrame] = []
-        new_table, rejects = R.apply_change_batch(table, changes, clears[b], cached)
-        snapshots.save_snapshot(new_table.select(*R.REGISTRY_COLUMNS), registry_root, version,
-                                rejects=rejects)
+        new_table, rejects = R.apply_change_batch(table, R.distinct_changes(compact(stored)), cached=cached)
+        snapshots.save_snapshot(new_table.select(*R.REGISTRY_COLUMNS), registry_root, b + 1, rejects=rejects)
         for df in cached:
             df.unpersist()
 
