@@ -81,27 +81,27 @@ def elements(files: DataFrame) -> DataFrame:
                            F.col("e.raw").alias("raw"))
 
 
-def _js_number_text(v: Column, t: Column) -> Column:
+def _js_number_text(v: Column) -> Column:
     """A JSON number as JavaScript's String(n) writes it.
 
-    Integers and decimals print their digits (decimals without trailing
-    zeros); other doubles print plainly from 1e-6 up to 1e21 and in exponent
-    form (``1.5e-7``, ``1e+21``) outside that range.
+    Every number is a double there, written with the fewest digits that give it
+    back: plainly from 1e-6 up to 1e21, in exponent form (``1.5e-7``, ``1e+21``)
+    outside that range.
     """
-    as_text = v.cast("string")
     dbl = F.try_variant_get(v, "$", "double")
     size = F.abs(dbl)
-    integral_double = (dbl == F.floor(dbl)) & (size < F.lit(1e21))
-    plain = F.regexp_replace(F.regexp_replace(dbl.cast("decimal(38,16)").cast("string"),
-                                              r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
-    sci = F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        dbl.cast("string"), r"\.0E", "E"), "E-", "e-"), "E([0-9])", "e+$1")
-    return (F.when(t.isin(INTEGER_TYPES), as_text)
-             .when(t.startswith("DECIMAL"),
-                   F.regexp_replace(F.regexp_replace(as_text, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", ""))
-             .when(integral_double, dbl.cast("decimal(38,0)").cast("string"))
-             .when((size >= F.lit(1e-6)) & (size < F.lit(1e21)), plain)
-             .otherwise(sci))
+    short = F.format_string("%.15e", size)
+    shown = F.when(short.try_cast("double") == size, short).otherwise(F.format_string("%.16e", size))
+    digits = F.regexp_replace(F.concat(F.substring(shown, 1, 1), F.regexp_extract(shown, r"\.([0-9]+)", 1)), r"0+\z", "")
+    power = F.regexp_extract(shown, "e([+-][0-9]+)", 1).try_cast("int")
+    n = F.length(digits)
+    exponent_form = F.concat(F.substring(digits, 1, 1), F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), n))).otherwise(""),
+                             F.when(power > 0, "e+").otherwise("e"), power.cast("string"))
+    text = (F.when((power >= 21) | (power < -6), exponent_form)
+             .when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+             .when(n <= power + 1, F.rpad(digits, power + 1, "0"))
+             .otherwise(F.concat(digits.substr(F.lit(1), power + 1), F.lit("."), digits.substr(power + 2, n))))
+    return F.coalesce(F.concat(F.when(dbl < 0, "-").otherwise(""), text), dbl.cast("string"))
 
 
 def field_text(v: Column, t: Column) -> Column:
@@ -118,22 +118,21 @@ def field_text(v: Column, t: Column) -> Column:
     text = (F.when(t == "STRING", v.cast("string"))
              .when(t == "BOOLEAN", F.lit("true"))
              .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(v))
-             .otherwise(_js_number_text(v, t)))
+             .otherwise(_js_number_text(v)))
     return F.when(~missing, text)
 
 
 def given_id(v: Column, t: Column) -> Column:
     """A usable id from value ``v`` of type ``t``: a non-zero integer in bigint range."""
     dbl = F.try_variant_get(v, "$", "double")
+    from_double = F.when((dbl == F.floor(dbl)) & (dbl >= -2.0 ** 63) & (dbl < 2.0 ** 63), dbl.try_cast("bigint"))
+    # Decimals keep all digits of ids near the limits, where doubles are too coarse.
+    whole = lambda d: F.when(d == F.floor(d), d.try_cast("decimal(38,0)").try_cast("bigint"))
     s = T.js_trim(v.cast("string"))
-    in_range = lambda x: (x == F.floor(x)) & (x >= -2.0 ** 63) & (x < 2.0 ** 63)
-    from_double = F.when(in_range(dbl), dbl.try_cast("bigint"))
-    s_dbl = s.try_cast("double")
-    from_string = (F.when(s.rlike(r"\A[+-]?[0-9]+\z"), s.try_cast("bigint"))
-                    .when(s.rlike(DECIMAL_TEXT) & in_range(s_dbl), s_dbl.try_cast("bigint")))
     n = (F.when(t.isin(INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
-          .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), from_double)
-          .when(t == "STRING", from_string)
+          .when(t.startswith("DECIMAL"), whole(F.try_variant_get(v, "$", "decimal(38,18)")))
+          .when(t.isin("DOUBLE", "FLOAT"), from_double)
+          .when(t == "STRING", F.when(s.rlike(DECIMAL_TEXT), whole(s.try_cast("decimal(38,18)"))))
           .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1).cast("bigint"))))
     return F.when(n != 0, n)
 

@@ -89,3 +89,24 @@ def test_text_behind_the_array_fails_the_file(spark):
     files = spark.createDataFrame([(k, None, v) for k, v in bodies.items()], "file_name string, uploaded_at timestamp, body string")
     errors = {r["file_name"]: r["error"] for r in imports.failed_files(files).collect()}
     assert errors == {k: "parse" for k in ("text", "two", "comma", "bracket", "empty")} | {"object": "not_array"}
+
+
+def test_numbers_as_javascript_writes_them(spark):
+    # Made-up values: JSON number and its text in JavaScript.
+    cases = [("0.0000001", "1e-7"), ("1.2345678901234567e-5", "0.000012345678901234568"), ("0.000001", "0.000001"),
+             ("9007199254740993", "9007199254740992"), ("0.1234567890123456789", "0.12345678901234568"),
+             ("1e21", "1e+21"), ("-1.5e300", "-1.5e+300"), ("123456789012345680000", "123456789012345680000"),
+             ("1.50", "1.5"), ("-12.25", "-12.25"), ("1e2", "100"), ("5.684341886080802e-14", "5.684341886080802e-14")]
+    body = "[" + ",".join(f'{{"observacao": {number}}}' for number, _ in cases) + "]"
+    got = {r["ordinal"]: r["observacao"] for r in I.coerce_fields(I.elements(files(spark, body))).collect()}
+    assert [got[i] for i in range(len(cases))] == [text for _, text in cases]
+
+
+def test_ids_at_the_limits_of_bigint(spark):
+    # Made-up ids; None stands for the 1-based position.
+    cases = [("9223372036854775807", 2**63 - 1), ("9223372036854775808", None), ("-9223372036854775808", -2**63),
+             ('"9223372036854775807.0"', 2**63 - 1), ('"9223372036854775808"', None), ("9007199254740993.0", 9007199254740993),
+             ('"1e30"', None), ("1e30", None), ('" +7. "', 7), ('".5"', None)]
+    body = "[" + ",".join(f'{{"id": {given}}}' for given, _ in cases) + "]"
+    got = {r["ordinal"]: r["id"] for r in I.coerce_fields(I.elements(files(spark, body))).collect()}
+    assert [got[i] for i in range(len(cases))] == [i + 1 if want is None else want for i, (_, want) in enumerate(cases)]
