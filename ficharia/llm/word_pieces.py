@@ -7,6 +7,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -223,8 +224,6 @@ class Encoder:
 
     def words(self, stretch: str) -> list[str]:
         """Normalised words of a stretch without white space, as byte characters with the end mark."""
-        if _PLAIN.fullmatch(stretch):
-            return [w.encode().decode("latin-1") + _END for w in _PIECES.findall(unicodedata.normalize("NFC", stretch).lower())]
         found = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(stretch))
         return ["".join(self.symbols[c] for c in w) + _END for w, _ in found]
 
@@ -233,11 +232,16 @@ class Encoder:
 
     def learn(self, stretches: Iterable[str]) -> None:
         """Encode stretches not met before, all at once."""
-        new = list(stretches)
-        words = [self.words(s) for s in new]
-        distinct = dict.fromkeys(w for ws in words for w in ws)
-        tokens = dict(zip(distinct, self.vocabulary.encode_words(list(distinct))))
-        self.known.update((s, b"".join(map(tokens.__getitem__, ws))) for s, ws in zip(new, words))
+        plain, other = [], []
+        for stretch in stretches:
+            (plain if _PLAIN.fullmatch(stretch) else other).append(stretch)
+        # Plain stretches are normalised in one go; their words are lower-case, so none ends with the end mark.
+        normal = unicodedata.normalize("NFC", "\n".join(plain)).lower().split("\n") if plain else []
+        words = [*map(_PIECES.findall, normal), *map(self.words, other)]
+        distinct = dict.fromkeys(chain.from_iterable(words))
+        encoded = self.vocabulary.encode_words([w if w.endswith(_END) else w.encode().decode("latin-1") + _END for w in distinct])
+        tokens = dict(zip(distinct, encoded))
+        self.known.update((s, b"".join(map(tokens.__getitem__, ws))) for s, ws in zip(chain(plain, other), words))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
