@@ -1,4 +1,4 @@
-"""Licence notices in texts: exact phrases, and templates found by their rarest words at matching positions."""
+"""Licence notices in texts: exact phrases, and templates found by their own rarest words at matching positions."""
 
 from __future__ import annotations
 
@@ -35,8 +35,7 @@ TEMPLATES = [
     ("cc0", "cc0", "Dedicated to the public domain under CC0 1.0"),
     ("all-rights-reserved", "all rights reserved", "All rights reserved"),
 ]
-#: Distinct licence words of a text that are looked up, rarest first, and share of a template's weight that must match.
-RARE_WORDS = 12
+#: Share of a template's weight that must match.
 MIN_MATCH = 0.6
 
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -59,32 +58,41 @@ def places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 class TemplateIndex:
-    """Positional postings of all template words, with each word's inverse document frequency in the corpus."""
+    """Positional postings of each template's anchors, its rarest words by inverse document frequency in the corpus.
+
+    A template's anchors weigh more than a match may leave out, so every match holds one of them, whatever else the text holds.
+    """
 
     def __init__(self, templates: list[tuple[str, str, str]], idf: dict[bytes, float]) -> None:
         self.idf = idf
         self.templates = [(label, words_of(key.encode()), words_of(text.encode())) for label, key, text in templates]
-        self.weight = [sum(idf[w] for w in words) or 1.0 for _, _, words in self.templates]
-        self.postings: dict[bytes, list[tuple[int, int]]] = {}
-        for i, (_, _, words) in enumerate(self.templates):
-            for at, word in enumerate(words):
-                self.postings.setdefault(word, []).append((i, at))
+        self.keys = [frozenset(key) for _, key, _ in self.templates]
+        self.weight = [sum(idf[w] for w in words) for _, _, words in self.templates]
+        self.anchors: list[dict[bytes, list[int]]] = []
+        for (_, _, words), weight in zip(self.templates, self.weight):
+            anchors: dict[bytes, list[int]] = {}
+            held = 0.0
+            for at in sorted(range(len(words)), key=lambda i: (-idf[words[i]], words[i], i)):
+                if held > (1 - MIN_MATCH) * weight + 1e-9:
+                    break
+                anchors.setdefault(words[at], []).append(at)
+                held += idf[words[at]]
+            self.anchors.append(anchors)
 
     def match(self, words: list[bytes]) -> dict[str, float]:
         """Best share of a template's weight that stands in the text at the same relative positions, by label."""
-        rare = sorted(self.postings.keys() & set(words), key=lambda w: (-self.idf[w], w))[:RARE_WORDS]
-        if not rare:
+        distinct = set(words)
+        postings: dict[bytes, list[tuple[int, int]]] = {}
+        for i, key in enumerate(self.keys):
+            if key <= distinct:
+                for word, at in self.anchors[i].items():
+                    postings.setdefault(word, []).extend((i, place) for place in at)
+        if not postings:
             return {}
-        wanted, found = set(rare), Counter()
-        for at, word in enumerate(words):
-            if word in wanted:
-                for template, place in self.postings[word]:
-                    found[template, at - place] += self.idf[word]
+        found = {(template, at - place) for at, word in enumerate(words) if word in postings for template, place in postings[word]}
         out: dict[str, float] = {}
-        for (template, start), seen in found.items():
+        for template, start in found:
             label, key, text = self.templates[template]
-            if seen < min(0.3 * self.weight[template], max(self.idf[w] for w in text)):
-                continue
             part = words[max(start, 0):start + len(text)]
             shift = max(-start, 0)
             share = sum(self.idf[a] for a, b in zip(part, text[shift:]) if a == b) / self.weight[template]

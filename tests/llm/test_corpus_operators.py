@@ -11,7 +11,7 @@ import pytest
 
 from ficharia.llm.benchmark_overlap import benchmark_overlap
 from ficharia.llm.common import connected_components
-from ficharia.llm.licenses import scan_licenses
+from ficharia.llm.licenses import TEMPLATES, scan_licenses
 from ficharia.llm.near_duplicates import near_duplicates
 from ficharia.llm.near_vectors import near_vectors
 from ficharia.llm.quality import kth_largest, sample_by_quality
@@ -180,3 +180,12 @@ def test_license_phrases_and_templates(spark):
     assert (got[2]["base_labels"], got[2]["n_words"]) == (["cc-by-nc"], 6)
     assert (got[5]["base_labels"], got[5]["labels"]) == ([], ["gpl-3"])
     assert all((got[i]["n_base"], got[i]["first_word"], got[i]["labels"], got[i]["score"]) == (0, None, [], 0.0) for i in (3, 4))
+
+
+def test_a_long_notice_hides_no_other(spark):
+    notices = [(label, notice) for label, _, notice in TEMPLATES]
+    rows = [(i, f"{text(20)} {notices[0][1]}. {text(5)} {notice}. {text(20)}") for i, (_, notice) in enumerate(notices)]
+    rows.append((99, " ".join(f"{notice}. {text(9)}" for _, notice in notices)))
+    got = {r["doc_id"]: set(r["labels"]) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all({"mit", label} <= got[i] for i, (label, _) in enumerate(notices))
+    assert got[99] == {label for label, _ in notices}
