@@ -2,168 +2,225 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from ficharia.llm.common import held_out
-from ficharia.session import materialize, read_table
+from ficharia.session import read_table
 
 #: Labelled texts that are learnt from at most, taken by hash of their id.
 MAX_EXAMPLES = 20_000
-#: Words that tell the labels apart: least chi-squared statistic (1 in 100,000 by chance), and their number at most.
-MIN_CHI2 = 19.5
-MAX_TERMS = 4096
-#: The statistic means little for words that few examples hold: so many at least, and this share of all.
-MIN_TEXTS = 5
-MIN_TEXT_SHARE = 0.001
 NEIGHBOURS = 15
 BLOCK = 64
-#: A neighbour votes with its cosine to this power; the base rate votes with PRIOR_VOTES.
+#: Terms that more than one in so many vectors hold have dense rows, bounded by block; rarer ones have postings.
+COMMON = 16
+#: A neighbour votes with its cosine, as a share of the nearest one's, to this power; the base rate votes with PRIOR_VOTES.
 SHARPNESS = 4
 PRIOR_VOTES = 0.25
 
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-class BlockMaxIndex:
-    """Sparse unit vectors in blocks; each block's largest weight of a term bounds what any of its vectors can score."""
-
-    def __init__(self, vectors: list[tuple[list[int], list[float]]], terms: int) -> None:
-        order = sorted(range(len(vectors)), key=lambda i: vectors[i])  # alike vectors share blocks, so bounds are tight
-        self.rows = np.array(order, np.int64)
-        blocks = -(-len(order) // BLOCK)
-        self.most = np.zeros((terms, blocks), np.float32)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        for b in range(blocks):
-            lists: dict[int, tuple[list[int], list[float]]] = {}
-            for place, row in enumerate(order[b * BLOCK:(b + 1) * BLOCK]):
-                for term, weight in zip(*vectors[row]):
-                    at, weights = lists.setdefault(term, ([], []))
-                    at.append(place), weights.append(weight)
-                    self.most[term, b] = max(self.most[term, b], np.nextafter(np.float32(weight), np.float32(2)))
-            self.postings.append({t: (np.array(a), np.array(w)) for t, (a, w) in lists.items()})
-
-    def nearest(self, terms: list[int], weights: list[float], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest vectors that share a term; ties go to the smaller row."""
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        bounds = np.array(weights) @ self.most[terms] if self.postings else np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(scores) == k and bounds[b] < scores[-1]:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                if term in self.postings[b]:
-                    at, other = self.postings[b][term]
-                    found[at] += weight * other
-            hit = np.flatnonzero(found)
-            rows = np.append(rows, self.rows[b * BLOCK + hit])
-            scores = np.append(scores, found[hit])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start up to its end, and which range each is of."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+
+
+def unit_weights(sizes: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weights of several vectors' terms, each vector scaled to length 1."""
+    weights = (1 + np.log(counts)) * weights
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    lengths = np.sqrt(np.bincount(of, weights ** 2, len(sizes)))
+    return weights / np.where(lengths > 0, lengths, 1)[of]
+
+
+def block_max_index(starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> dict[str, np.ndarray]:
+    """Postings of sparse vectors (``starts`` has each one's first place and the end); common terms have a dense row.
+
+    For each common term, every block of BLOCK vectors has the largest weight in
+    it, which bounds what any of its vectors can score.
+    """
+    n = len(starts) - 1
+    rows = np.repeat(np.arange(n, dtype=np.int32), np.diff(starts))
+    order = np.argsort(terms, kind="stable")
+    lists = np.searchsorted(terms[order], np.arange(n_terms + 1))
+    common = np.diff(lists) * COMMON > n
+    place = np.where(common, np.cumsum(common) - 1, -1)
+    dense = np.zeros((int(common.sum()), -(-n // BLOCK), BLOCK), np.float32)
+    often = common[terms]
+    dense[place[terms[often]], rows[often] // BLOCK, rows[often] % BLOCK] = weights[often]
+    return {"lists": lists, "rows": rows[order], "weights": weights[order], "place": place, "dense": dense,
+            "most": dense.max(axis=2, initial=0)}
+
+
+def nearest(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and cosines of the ``k`` nearest vectors that share a term; ties go to the smaller row."""
+    lists, dense, place = index["lists"], index["dense"], index["place"][terms]
+    rare, common = place < 0, place[place >= 0]
+    at, of = ranges(lists[terms[rare]], lists[terms[rare] + 1])
+    part = np.bincount(index["rows"][at], index["weights"][at] * weights[rare][of], dense.shape[1] * BLOCK)
+    more = weights[~rare].astype(np.float32)
+    least = 0.0
+    if len(part) > k:
+        top = np.argpartition(-part, k)[:k]
+        least = (part[top] + more @ dense[common[:, None], top // BLOCK, top % BLOCK]).min()
+    part = part.reshape(-1, BLOCK)
+    reach = part.max(axis=1, initial=0) + more @ index["most"][common]
+    blocks = np.flatnonzero((reach > 0) & (reach >= least - 1e-5))
+    scores = part[blocks].ravel() + more @ dense[common[:, None], blocks].reshape(len(common), len(blocks) * BLOCK)
+    rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+    if len(rows) > k:
+        near = scores >= np.partition(scores, -k)[-k]
+        rows, scores = rows[near], scores[near]
+    best = np.lexsort((rows, -scores))[:k]
+    best = best[scores[best] > 0]
+    return rows[best], scores[best]
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORDS).split()
 
 
-def telling_terms(examples: DataFrame) -> list[bytes]:
-    """Words whose presence depends on the label, by the chi-squared statistic."""
+def label_weights(examples: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """All words of the examples, and how far each one's presence depends on the label.
+
+    That is the root of the likelihood ratio statistic: near 1 for words spread
+    by chance, however many or few texts hold them, and 0 for none.
+    """
     def presence(batches):
+        found: dict[bytes, list[int]] = {}
         for batch in batches:
-            found: dict[bytes, list[int]] = {}
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 for word in set(words_of(text)):
                     found.setdefault(word, [0, 0])[toxic] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), *(
-                pa.array([n[i] for n in found.values()], pa.int64()) for i in (0, 1))], ["word", "clean", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), *(
+            pa.array([n[i] for n in found.values()], pa.int64()) for i in (0, 1))], ["word", "clean", "toxic"])
 
     examples = examples.dropDuplicates(["text"])  # else the words of a text with many copies would seem telling
     clean, toxic = examples.agg(F.sum(1 - F.col("toxic")), F.sum("toxic")).first()
     if not clean or not toxic:
-        return []
-    a, b = F.col("toxic").cast("double"), F.col("clean").cast("double")
-    n = clean + toxic
-    chi2 = n * F.pow(a * clean - b * toxic, 2) / ((a + b) * (n - a - b + 1e-9) * float(clean) * float(toxic))
+        return [], np.zeros(0)
     rows = (examples.mapInArrow(presence, "word binary, clean long, toxic long").groupBy("word").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).withColumn("chi2", chi2)
-        .where((F.col("chi2") >= MIN_CHI2) & (F.col("clean") + F.col("toxic") >= max(MIN_TEXTS, MIN_TEXT_SHARE * n))).orderBy(F.desc("chi2"), "word").limit(MAX_TERMS).collect())
-    return sorted(bytes(r["word"]) for r in rows)
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .orderBy(F.desc(F.col("clean") + F.col("toxic")), "word").toArrow())  # the words of MAX_EXAMPLES texts
+    counts = np.array([rows.column("clean").to_numpy(), rows.column("toxic").to_numpy()], float)
+    expected = counts.sum(axis=0) * np.array([[clean], [toxic]]) / (clean + toxic)
+    ratio = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    return rows.column("word").to_pylist(), np.sqrt(np.maximum(ratio, 0))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, keep_columns: bool = False) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``evidence`` for every row of ``docs``.
 
     Learns from ``labels`` (``doc_id``, ``toxic``) of the texts that are not held
-    out: words that tell the labels apart span the vectors, their document
-    frequency is counted over all texts. The NEIGHBOURS nearest distinct
-    example vectors vote, each for all examples with that vector. ``score`` is
-    the weighted share of toxic ones. A text without any telling word, empty and
-    null ones too, gets the share among such examples. ``evidence`` lists the
-    nearest example of each of the first three vectors. If an id is labelled
-    twice, toxic wins; without labels every score is 0. ``keep_columns`` returns
-    the columns of ``docs`` before the new ones, which replace any of the same name.
+    out: all their words span the vectors, weighted by frequency in the text,
+    rarity over all texts and dependence on the label. The NEIGHBOURS nearest
+    distinct example vectors vote, each for all examples with that vector.
+    ``score`` is the weighted share of toxic ones. A text without any word of the
+    examples, empty and null ones too, gets the share among such examples.
+    ``evidence`` lists the nearest example of each of the first three vectors. If
+    an id is labelled twice, toxic wins; without labels every score is 0.
+    ``keep_columns`` returns the columns of ``docs`` before the new ones, which
+    replace any of the same name.
     """
     rows = docs.drop("held_out", "score", "predicted", "evidence").withColumn("held_out", held_out(5, 0))
     labelled = F.broadcast(labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
                            .agg(F.max("toxic").cast("int").alias("toxic")).where(~held_out(5, 0))
                            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
     examples = rows.where("NOT held_out").join(labelled, "doc_id").select("doc_id", "toxic", F.col("text").cast("binary").alias("text"))
-    terms = telling_terms(examples)
-    place = {t: i for i, t in enumerate(terms)}
+    terms, telling = label_weights(examples)
+    spark = docs.sparkSession.sparkContext
+    words = spark.broadcast({"packed": zlib.compress(b" ".join(terms), 1)})
+    n_terms = len(terms)
+    del terms
+
+    def places() -> dict[bytes, int]:
+        """Each word's term; unpacked once per worker."""
+        held = words.value
+        if "places" not in held:
+            held["places"] = {w: i for i, w in enumerate(zlib.decompress(held["packed"]).split())}
+        return held["places"]
+
+    def counts_of(text: bytes | None, places: dict[bytes, int]) -> bytes:
+        """Ascending terms of a text, then how often each occurs."""
+        counts = Counter(map(places.get, words_of(text)))
+        counts.pop(None, None)
+        pairs = np.array(sorted(counts.items()), np.int32).reshape(-1, 2)
+        return pairs.T.tobytes()
+
+    def frequencies(batches):
+        known = places()
+        total = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                at = list(set(map(known.get, words_of(text))) - {None})
+                total[at] += 1
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "n"])
 
-    def found(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            counts: dict[int, int] = {}
-            for i in map(place.get, words_of(text)):
-                if i is not None:
-                    counts[i] = counts.get(i, 0) + 1
-            out.append([x for pair in sorted(counts.items()) for x in pair])
-        return pa.array(out, pa.list_(pa.int32()))
-
-    from pyspark.sql.functions import arrow_udf
-
-    terms_of = arrow_udf(found, "array<int>")
-    counted = rows.select(terms_of(F.col("text").cast("binary")).alias("counts"))
-    every = F.filter("counts", lambda _, i: i % 2 == 0)
-    frequency = np.ones(len(terms))
+    frequency = np.ones(n_terms)
     texts = docs.count()
-    for term, n in counted.select(F.explode(every).alias("term")).groupBy("term").count().collect():  # at most MAX_TERMS rows
-        frequency[term] = n
-    idf = np.log((texts + 1) / frequency)
+    if n_terms:
+        counted = rows.select(F.col("text").cast("binary").alias("text")).mapInArrow(frequencies, "term long, n long").groupBy(
+            "term").agg(F.sum("n").alias("n")).toArrow()  # one row a term
+        frequency[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
+    weight_of = np.log((texts + 1) / frequency) * telling
 
-    def vector(counts: list[int]) -> tuple[list[int], list[float]]:
-        at = list(counts[::2])
-        weights = (1 + np.log(np.array(counts[1::2], float))) * idf[at]
-        norm = np.linalg.norm(weights)
-        return at, (weights / norm).tolist() if norm else weights.tolist()
+    def count_terms(texts: pa.Array) -> pa.Array:
+        known = places()
+        return pa.array([counts_of(t, known) for t in texts.to_pylist()], pa.binary())
 
+    terms_of = arrow_udf(count_terms, "binary")
     distinct = (examples.select("doc_id", "toxic", terms_of("text").alias("counts")).groupBy("counts").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).orderBy("counts").collect())
+        F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+        .orderBy("counts").collect())  # at most MAX_EXAMPLES rows; alike texts share blocks, so bounds are tight
     total = sum(r["n"] for r in distinct)
     rate = sum(r["toxic"] for r in distinct) / total if total else 0.0
     silent = next(((r["toxic"] + PRIOR_VOTES * rate) / (r["n"] + PRIOR_VOTES) for r in distinct if not r["counts"]), rate)
     known = [r for r in distinct if r["counts"]]
-    index = BlockMaxIndex([vector(r["counts"]) for r in known], len(terms))
     votes = np.array([[r["n"], r["toxic"]] for r in known], float).reshape(-1, 2)
     ids = [r["doc_id"] for r in known]
-
-    def judge(counts: tuple[int, ...]) -> dict:
+    model = spark.broadcast({"sizes": np.array([len(r["counts"]) // 8 for r in known], np.int64), "weights": weight_of.astype(np.float32),
+                             "packed": zlib.compress(b"".join(r["counts"] for r in known), 1)})
+    del distinct, known
+
+    def index() -> dict[str, np.ndarray]:
+        """The examples' index; built once per worker, as it is many times larger than what is sent."""
+        held = model.value
+        if "index" not in held:
+            sizes = held["sizes"]
+            starts = np.append(0, np.cumsum(sizes))
+            pairs = np.frombuffer(zlib.decompress(held["packed"]), np.int32)
+            at, of = ranges(2 * starts[:-1], 2 * starts[:-1] + sizes)
+            terms = pairs[at]
+            weights = unit_weights(sizes, pairs[at + sizes[of]], held["weights"][terms])
+            held["index"] = block_max_index(starts, terms, weights.astype(np.float32), n_terms)
+        return held["index"]
+
+    def judge(counts: bytes) -> dict:
         if not counts:
             return {"score": silent, "evidence": []}
-        near, cosine = index.nearest(*vector(counts), NEIGHBOURS)
-        weight = np.minimum(cosine, 1) ** SHARPNESS
+        terms, n = np.frombuffer(counts, np.int32).reshape(2, -1)
+        weights = unit_weights(np.array([len(terms)]), n, model.value["weights"][terms])
+        near, cosine = nearest(index(), terms, weights, NEIGHBOURS)
+        weight = (cosine / cosine.max(initial=1e-300)) ** SHARPNESS
         score = (weight @ votes[near, 1] + PRIOR_VOTES * rate) / (weight @ votes[near, 0] + PRIOR_VOTES)
         return {"score": float(score), "evidence": [
             {"doc_id": ids[i], "cosine": float(min(c, 1))} for i, c in zip(near[:3], cosine[:3])]}
 
     def judge_all(texts: pa.Array) -> pa.Array:
-        seen: dict[tuple[int, ...], dict] = {}
+        seen: dict[bytes, dict] = {}
         out = []
-        for counts in map(tuple, found(texts).to_pylist()):
+        known = places()
+        for counts in (counts_of(t, known) for t in texts.to_pylist()):
             if counts not in seen:
                 seen[counts] = judge(counts)
             out.append(seen[counts])

@@ -16,7 +16,7 @@ from ficharia.llm.near_duplicates import near_duplicates
 from ficharia.llm.near_vectors import near_vectors
 from ficharia.llm.quality import kth_largest, sample_by_quality
 from ficharia.llm.suffix_model import score_texts
-from ficharia.llm.toxicity import toxicity
+from ficharia.llm.toxicity import block_max_index, nearest, toxicity
 from ficharia.llm.training_shards import pack_sequences, permuted, read_from, write_shards
 from ficharia.llm.url_filter import judge_urls, train_url_model
 from ficharia.llm.word_pieces import Encoder, Vocabulary, decode, encode_texts, vocabulary_path
@@ -149,6 +149,29 @@ def test_toxicity_learns_and_explains(spark):
     assert all(r["evidence"] for r in held if r["predicted"])
 
 
+def test_toxicity_by_words_that_few_examples_hold(spark):
+    # Invented texts: each toxic one has four of 60 marking words, so each word stands in about four of those learnt from.
+    rare = [f"zonk{i}" for i in range(60)]
+    rows = [(i, text(20) + " " + " ".join(RNG.choice(rare, 4) if i % 4 == 0 else [])) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    held = toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("held_out").collect()
+    toxic = [r["predicted"] for r in held if r["doc_id"] % 4 == 0]
+    assert sum(toxic) >= 0.9 * len(toxic)
+    assert sum(r["predicted"] for r in held) - sum(toxic) <= 0.05 * len(held)
+
+
+def test_nearest_vectors_equal_brute_force():
+    dense = RNG.random((500, 90)) * (RNG.random((500, 90)) < np.linspace(0.001, 0.7, 90))
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    rows, terms = np.nonzero(dense)
+    index = block_max_index(np.searchsorted(rows, np.arange(501)), terms, dense[rows, terms], 90)
+    for query in dense[:50]:
+        at = np.flatnonzero(query)
+        cosines = dense @ query
+        found, scores = nearest(index, at, query[at], 15)
+        assert scores == pytest.approx(np.sort(cosines)[::-1][:15]) and scores == pytest.approx(cosines[found])
+
+
 def test_quality_keeps_good_texts_and_draws_a_sample(spark):
     rows = [(i, " ".join("@@##" for _ in range(40)) if i % 5 == 0 else text(40)) for i in range(300)] + [(900, None)]
     labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(0, 200)], "doc_id long, quality int")
