@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,16 @@ from ficharia.session import materialize, read_table
 
 #: Texts labelled good that the target model learns from at most, taken by hash of their id.
 MAX_EXAMPLES = 20_000
-BUCKETS = 1 << 16
+#: Buckets of shapes come first, then those of words and word pairs.
+SHAPE_BUCKETS = 1 << 16
+WORD_BITS = 20
+BUCKETS = SHAPE_BUCKETS + (1 << WORD_BITS)
+#: Counts travel as vectors of this many buckets.
+PART = 1 << 12
+#: Occurrences added to observed and expected counts, so that buckets which few examples can show stay near 0. Words need
+#: more: a text has hundreds of rare ones, and the chance differences of their counts would add up.
+SHAPE_PRIOR = 1
+WORD_PRIOR = 100
 SHAPE_GRAM = 4
 REPEAT_GRAM = 3
 #: Without a given sample size, texts are wanted whose log ratio is at least this: odds of 20 to 1 against are too long.
@@ -31,10 +42,20 @@ def _shape_table() -> bytes:
 
 
 _SHAPES = _shape_table()
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+_WORD = re.compile(rb"[0-9a-z_\x80-\xff]+")
+
+
+def hashed_words(text: bytes) -> np.ndarray:
+    """Buckets of the text's lower-cased words and of each two in a row."""
+    codes = np.fromiter(map(crc32, _WORD.findall(text.translate(_LOWER))), np.uint32)
+    pairs = (codes[:-1] * np.uint32(0x85EBCA6B) ^ codes[1:]) + np.uint32(77)
+    return (np.concatenate([codes, pairs]) * np.uint32(0x9E3779B1) >> np.uint32(32 - WORD_BITS)) + np.uint32(SHAPE_BUCKETS)
 
 
 def hashed_grams(text: bytes | None) -> np.ndarray:
-    """Buckets of the text's character shapes in fours, and of whether words repeat the one before them, in threes."""
+    """Buckets of the text's words and word pairs, of its character shapes in fours, and of whether words repeat the one
+    before them, in threes."""
     def grams(codes: np.ndarray, size: int, seed: int) -> np.ndarray:
         mixed = np.full(max(len(codes) - size + 1, 0), seed, np.uint32)
         for i in range(size if len(mixed) else 0):
@@ -45,23 +66,36 @@ def hashed_grams(text: bytes | None) -> np.ndarray:
     shapes = np.frombuffer(b" " + text.translate(_SHAPES) + b" ", np.uint8).astype(np.uint32)
     words = text.split()
     repeats = np.fromiter(map(eq, words, words[1:]), np.uint32, max(len(words) - 1, 0))
-    return np.concatenate([grams(shapes, SHAPE_GRAM, 0), grams(repeats + np.uint32(1), REPEAT_GRAM, 77)])
+    return np.concatenate([grams(shapes, SHAPE_GRAM, 0), grams(repeats + np.uint32(1), REPEAT_GRAM, 77),
+                           hashed_words(text)])
 
 
 def gram_counts(texts: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all texts; tasks add up first."""
     def count(batches):
         total = np.zeros(BUCKETS, np.int64)
+        held, size = [], 0
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                total += np.bincount(hashed_grams(text), minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+                held.append(hashed_grams(text))
+                size += len(held[-1])
+                if size > BUCKETS:
+                    total += np.bincount(np.concatenate(held), minlength=BUCKETS)
+                    held, size = [], 0
+        if held:
+            total += np.bincount(np.concatenate(held), minlength=BUCKETS)
+        parts = total.reshape(-1, PART)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.int64) for c in rows.column("counts"))
+        return pa.table({"part": rows.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     counts = np.zeros(BUCKETS)
-    rows = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "bucket long, n long")
-    found = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # at most BUCKETS rows
-    counts[found["bucket"]] = found["n"]
+    rows = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "part long, counts binary")
+    for part, found in rows.groupBy("part").applyInArrow(add, "part long, counts binary").collect():  # BUCKETS / PART rows
+        counts[part * PART:(part + 1) * PART] = np.frombuffer(found, np.int64)
     return counts
 
 
@@ -105,8 +139,9 @@ def sample_by_quality(docs: DataFrame, labels: DataFrame, size: int | None = Non
     raw = gram_counts(docs)
     weights = np.zeros(BUCKETS)
     if target.sum():
-        # Observed against expected counts: one more of each leaves buckets that few examples can show near 0.
-        weights = np.log((target + 1) / (raw / raw.sum() * target.sum() + 1))
+        for part, prior in ((slice(SHAPE_BUCKETS), SHAPE_PRIOR), (slice(SHAPE_BUCKETS, None), WORD_PRIOR)):
+            expected = raw[part] / max(raw[part].sum(), 1) * target[part].sum()
+            weights[part] = np.log((target[part] + prior) / (expected + prior))
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([float(weights[hashed_grams(t)].sum()) for t in texts.to_pylist()], pa.float64())

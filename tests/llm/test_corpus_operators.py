@@ -183,6 +183,17 @@ def test_quality_keeps_good_texts_and_draws_a_sample(spark):
     assert kth_largest(values, 100) == sorted((i % 977 for i in range(5000)), reverse=True)[99]
 
 
+def test_quality_tells_junk_by_its_wording(spark):
+    # Invented texts of one form: words of five letters; every fifth text is advertising, told by its words alone.
+    adverts = ["offer", "cheap", "deals", "order", "today", "bonus", "click", "prize", "sales", "money"]
+    rows = [(i, " ".join(RNG.choice(adverts, 60)) if i % 5 == 0 else text(60)) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(400)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in sample_by_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("kept").collect()}
+    fresh = range(400, 600)
+    assert sum(i in kept for i in fresh if i % 5) >= 0.95 * 160
+    assert not [i for i in fresh if i % 5 == 0 and i in kept]
+
+
 def test_urls_follow_the_longest_rule_then_the_model(spark):
     labelled = spark.createDataFrame([(f"http://{w}-{i}.test/a", int(w == "casino")) for i in range(20) for w in ("casino", "garden")], "url string, blocked int")
     pages = spark.createDataFrame([("https://WWW.Example.com/en/1?x",), ("https://a.example.com/en/",), ("http://b.net/es/x",), ("http://my-casino.org/z",),
