@@ -1,9 +1,9 @@
 """JSON registry imports with Spark's Variant type.
 
 An import file is a JSON array of loosely typed person objects. Each file is
-parsed once per task with ``try_parse_json`` (a duplicate key or truncated
-text gives null, which reports the file as ``parse``), exploded with its
-positions, coerced to the fixed registry fields, validated and deduplicated
+split into elements while it is parsed, so that Variant's limit of 128 MiB
+holds for an element and not for the file (a duplicate key or truncated text
+gives null, which reports the file as ``parse``), exploded with its positions, coerced to the fixed registry fields, validated and deduplicated
 by CPF within the file. Every element is handled by built-in expressions;
 nothing is collected.
 """
@@ -20,13 +20,14 @@ from ficharia.operators.requests import REGISTRY_FIELDS
 IMPORT_KEYS = ["id", "nome", "sobrenome", "nome_completo", "cpf", "email", "telefone",
                "nascimento", "status", "endereco", "observacao"]
 END_MARK = "end of the import file"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Decimal notation a string id may use: sign, digits, fraction, exponent.
 DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``error`` ('parse', 'not_array' or null).
+    """Add ``doc`` (the body's elements, each a variant of its own) and ``error`` ('parse', 'not_array' or null).
 
     One leading U+FEFF is ignored. A repeated key inside any object makes the
     whole body unparseable, as do truncated bodies.
@@ -37,15 +38,14 @@ def parse_files(files: DataFrame) -> DataFrame:
         files = files.repartition(cores, "file_name")
     body = F.regexp_replace("body", "\\A\ufeff", "")
     # Parsing stops after the first value; a mark behind it shows whether the text ended there.
-    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
-    whole = (F.try_variant_get("framed", "$[1]", "string") == END_MARK) & F.try_variant_get("framed", "$[2]", "variant").isNull()
-    parsed = files.withColumn("framed", framed).withColumn(
-        "doc", F.when(whole, F.try_variant_get("framed", "$[0]", "variant"))).drop("framed")
-    kind = F.schema_of_variant("doc")
-    return parsed.withColumn(
-        "error",
-        F.when(F.col("doc").isNull(), F.lit("parse"))
-         .when(~kind.startswith("ARRAY"), F.lit("not_array")))
+    arrays = F.from_json(F.concat(F.lit("["), body, F.lit(f',["{END_MARK}"]]')), "array<array<variant>>", STRICT_JSON)
+    ended = (F.size("arrays") == 2) & (F.try_variant_get(F.get(F.get("arrays", F.lit(1)), F.lit(0)), "$", "string") == END_MARK)
+    parsed = files.withColumn("arrays", arrays).withColumn("doc", F.when(ended, F.get("arrays", F.lit(0)))).drop("arrays")
+    # What is no array of sound elements may still be another JSON value.
+    other = F.try_parse_json(F.when(F.col("doc").isNull(), F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))))
+    whole = (F.try_variant_get("other", "$[1]", "string") == END_MARK) & F.try_variant_get("other", "$[2]", "variant").isNull()
+    return parsed.withColumn("other", other).withColumn(
+        "error", F.when(F.col("doc").isNull(), F.when(whole, F.lit("not_array")).otherwise(F.lit("parse")))).drop("other")
 
 
 def failed_files(files: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def elements(files: DataFrame) -> DataFrame:
     """
     ok = parse_files(files).filter(F.col("error").isNull())
     body = F.regexp_replace("body", "\\A\ufeff", "")
-    pairs = F.arrays_zip(F.col("doc").cast("array<variant>").alias("value"),
+    pairs = F.arrays_zip(F.col("doc").alias("value"),
                          F.from_json(body, "array<string>").alias("raw"))
     exploded = ok.select("file_name", "uploaded_at", F.posexplode(pairs).alias("ordinal", "e"))
     return exploded.select("file_name", "uploaded_at", F.col("ordinal").cast("bigint"),

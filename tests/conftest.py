@@ -33,6 +33,7 @@ def spark():
     from pyspark.sql import SparkSession
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[4]")
+               .config("spark.driver.memory", "8g")  # one test parses an import file above 128 MiB
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ficharia.operators import imports as I
 
 T0 = dt.datetime(2024, 1, 1)
@@ -110,3 +112,12 @@ def test_ids_at_the_limits_of_bigint(spark):
     body = "[" + ",".join(f'{{"id": {given}}}' for given, _ in cases) + "]"
     got = {r["ordinal"]: r["id"] for r in I.coerce_fields(I.elements(files(spark, body))).collect()}
     assert [got[i] for i in range(len(cases))] == [i + 1 if want is None else want for i, (_, want) in enumerate(cases)]
+
+
+def test_file_above_the_size_limit_of_one_variant(spark):
+    # A made-up file of 135 MiB: 1350 people with long notes.
+    people = F.expr("""repeat(concat('{"id": 7, "observacao": "', repeat('x', 104850 + int(id)), '"},'), 1350)""")
+    large = spark.range(1).select(F.lit("f.json").alias("file_name"), F.lit(T0).alias("uploaded_at"),
+                                  F.concat(F.lit("["), people, F.lit("7]")).alias("body"))
+    got = I.parse_files(large).select("error", F.size("doc").alias("n")).first()
+    assert (got["error"], got["n"]) == (None, 1351)
