@@ -99,10 +99,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def chunk_phrases(text: bytes, lang: str, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, count and place of each distinct phrase of a normalised chunk, by ascending fingerprint.
+    """Fingerprint, count and place of each distinct phrase of a normalised chunk.
 
-    A place is four times the first byte's position times ``max_words`` plus the
-    number of further words. Phrases that only share a fingerprint are kept apart.
+    A place is the first byte's position times ``max_words`` plus the number of
+    further words. Phrases that only share a fingerprint are kept apart.
     """
     a = np.frombuffer(text, np.uint8)
     gap = (a == 32) | (a == 10)
@@ -118,31 +118,24 @@ def chunk_phrases(text: bytes, lang: str, max_words: int) -> tuple[np.ndarray, n
     piece = np.cumsum(a[ends] == 10)
     piece = np.append(0, piece[:-1])
 
-    marks, at, size = [], [], []
+    found = []
     for n in range(1, max_words + 1):
-        whole = np.flatnonzero(piece[:len(piece) - n + 1] == piece[n - 1:]) if len(piece) >= n else np.zeros(0, np.int64)
-        marks.append(span_hashes(values, whole, whole + n))
-        at.append(whole)
-        size.append(np.full(len(whole), n))
-    marks, at, size = map(np.concatenate, (marks, at, size))
-    order = np.argsort(marks, kind="stable")
-    marks, at, size = marks[order], at[order], size[order]
-    first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
-    counts = np.diff(np.append(first, len(marks)))
-    # Every occurrence is compared, word by word, with the first one of its fingerprint.
-    lead = np.repeat(first, counts)
-    same = size == size[lead]
-    padded = np.append(code, np.full(max_words, -1, code.dtype))
-    for k in range(max_words):
-        same &= (k >= size) | (padded[at + k] == padded[at[lead] + k])
-    other = np.flatnonzero(~same)
-    if len(other):
-        counts = np.add.reduceat(same, first, dtype=np.int64)
-        marks, counts = np.append(marks[first], marks[other]), np.append(counts, np.ones(len(other), np.int64))
-        first = np.append(first, other)
+        at = np.flatnonzero(piece[:len(piece) - n + 1] == piece[n - 1:]) if len(piece) >= n else np.zeros(0, np.int64)
+        marks = span_hashes(values, at, at + n)
         order = np.argsort(marks, kind="stable")
-        return marks[order], counts[order], (starts[at[first]] * max_words + size[first] - 1)[order]
-    return marks[first], counts, starts[at[first]] * max_words + size[first] - 1
+        marks, at = marks[order], at[order]
+        first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])[:len(marks)])
+        # Every occurrence is compared, word by word, with the first one of its fingerprint.
+        lead = np.repeat(at[first], np.diff(np.append(first, len(marks))))
+        same = np.ones(len(at), bool)
+        for k in range(n):
+            same &= code[at + k] == code[lead + k]
+        other = np.flatnonzero(~same)
+        counts = np.add.reduceat(same, first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+        kept = np.append(first, other)
+        found.append((marks[kept], np.append(counts, np.ones(len(other), np.int64)), starts[at[kept]] * max_words + n - 1))
+    marks, counts, places = (np.concatenate(x) for x in zip(*found))
+    return marks, counts, places
 
 
 def hash_of(text: str) -> int:
@@ -151,34 +144,48 @@ def hash_of(text: str) -> int:
     return int(span_hashes(letters, np.array([0]), np.array([len(letters)]))[0])
 
 
+def planes(values: np.ndarray) -> bytes:
+    """32-bit integers with all first bytes together, then all second bytes and so on, which compresses better."""
+    return np.ascontiguousarray(values.astype("<u4")).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(blob: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def frequent_places(chunks: DataFrame, groups: int, min_count: int, max_words: int) -> DataFrame:
-    """``chunk``, ``places``, ``counts``: where each chunk first holds a phrase whose fingerprint is frequent over all chunks."""
+    """``chunk``, ``places``, ``counts``: where each chunk first holds a phrase whose fingerprint is frequent over all chunks.
+
+    The upper half of a fingerprint decides on its group, the lower half tells
+    it apart within the group. There are as many groups as the texts need, so
+    few phrases share both at any size, and those are told apart by their text.
+    """
     def post(batches):
         for batch in batches:
-            for chunk, lang, text in zip(*(batch.column(c).to_pylist() for c in ("chunk", "lang", "text"))):
+            for i in range(batch.num_rows):
+                chunk, lang, text = (batch.column(c)[i].as_py() for c in ("chunk", "lang", "text"))
                 marks, counts, places = chunk_phrases(text, lang, max_words)
                 group = (marks >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # ranges of equal size
-                cuts = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
+                order = np.argsort(group << np.uint64(32) | marks & np.uint64(0xFFFFFFFF))
+                cuts = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
                 parts = np.flatnonzero(np.diff(cuts))
-                packed = ([a[cuts[g]:cuts[g + 1]].tobytes() for g in parts] for a in (marks, counts.astype(np.uint32), places.astype(np.uint32)))
+                packed = ([planes(a[order[cuts[g]:cuts[g + 1]]]) for g in parts] for a in (marks & np.uint64(0xFFFFFFFF), counts, places))
                 yield pa.record_batch([pa.array(parts, pa.int64()), [chunk] * len(parts), *(pa.array(p, pa.binary()) for p in packed)],
                                       ["part", "chunk", "marks", "counts", "places"])
 
     def merge(table: pa.Table) -> pa.Table:
-        blobs = {c: table.column(c).to_pylist() for c in ("marks", "counts", "places")}
-        marks = np.frombuffer(b"".join(blobs["marks"]), np.uint64)
-        counts = np.frombuffer(b"".join(blobs["counts"]), np.uint32)
+        def column(name: str) -> list[np.ndarray]:
+            return [from_planes(blob.as_py()) for blob in table.column(name)]
+
+        counts = column("counts")
+        marks, sizes = np.concatenate(column("marks")), [len(c) for c in counts]
         order = np.argsort(marks, kind="stable")
-        first = np.flatnonzero(np.append(True, marks[order][1:] != marks[order][:-1]))
-        totals = np.add.reduceat(counts[order], first, dtype=np.int64)
+        first = np.flatnonzero(np.append(True, np.diff(marks[order]) != 0))
+        totals = np.add.reduceat(np.concatenate(counts)[order], first, dtype=np.int64)
         kept = np.zeros(len(marks), bool)
         kept[order] = np.repeat(totals >= min_count, np.diff(np.append(first, len(marks))))
-        rows, at = [], 0
-        for chunk, places, own in zip(table.column("chunk").to_pylist(), blobs["places"], blobs["counts"]):
-            hits = kept[at:at + len(own) // 4]
-            at += len(hits)
-            if hits.any():
-                rows.append((chunk, np.frombuffer(places, np.uint32)[hits].tobytes(), np.frombuffer(own, np.uint32)[hits].tobytes()))
+        rows = [(chunk, planes(places[hits]), planes(own[hits])) for chunk, places, own, hits
+                in zip(table.column("chunk").to_pylist(), column("places"), counts, np.split(kept, np.cumsum(sizes)[:-1])) if hits.any()]
         return pa.table([pa.array([r[0] for r in rows], pa.string()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))],
                         ["chunk", "places", "counts"])
 
@@ -195,11 +202,11 @@ def frequent_phrases(chunks: DataFrame, min_count: int, max_words: int) -> DataF
         text, lang = texts.column("text")[0].as_py(), texts.column("lang")[0].as_py()
         a = np.frombuffer(text, np.uint8)
         ends = np.flatnonzero((a == 32) | (a == 10))
-        place = np.frombuffer(b"".join(found.column("places").to_pylist()), np.uint32).astype(np.int64)
+        place = np.concatenate([np.zeros(0, np.int64), *(from_planes(p.as_py()) for p in found.column("places"))])
         start, more = np.divmod(place, max_words)
         end = ends[np.searchsorted(ends, start) + more]
         phrases = [text[i:j] for i, j in zip(start.tolist(), end.tolist())]
-        counts = np.frombuffer(b"".join(found.column("counts").to_pylist()), np.uint32).astype(np.int64)
+        counts = np.concatenate([np.zeros(0, np.int64), *(from_planes(c.as_py()) for c in found.column("counts"))])
         return pa.table([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(more.astype(np.int32) + 1), pa.array(counts)],
                         ["lang", "phrase", "size", "a"])
 

@@ -15,7 +15,7 @@ from tests.conftest import rows_of
 #: Made up for the tests: repeats, nulls, empty and odd texts, special strings, a very long text and one without spaces.
 TEXTS = ["It's a test, it's a test", "It's a test, it's a test", "", None, "<|endoftext|> a<|endoftext|>b", "  two  spaces \n\n x\t.", "Ünï çödé 中文字 😀!! it's",
          "a b c a b c; a b\tc. A B C! a  b c? a b c: a b c\x0ba b c\x0ca b c a b c", "new york city " * 40 + "york city, new york; new york", "x" * 3000,
-         "der die das 1999 " * 9000, "!!! ... ---", "\x1c odd\x00control \x1c", "a b"]
+         "der die das 1999; " * 9000, "!!! ... ---", "\x1c odd\x00control \x1c", "a b"]
 
 
 def table(spark, texts=TEXTS):
@@ -97,7 +97,8 @@ def test_phrases_with_one_fingerprint_are_told_apart(spark, monkeypatch):
             for i in range(len(words) - n + 1):
                 phrase = b" ".join(words[i:i + n])
                 want[phrase] = want.get(phrase, 0) + 1
-    assert spelled == want and sorted(marks.tolist()) == marks.tolist()
+    assert spelled == want and len(set(marks.tolist())) <= 8
+    assert collocations.from_planes(collocations.planes(np.arange(0, 10**9, 10**7))).tolist() == list(range(0, 10**9, 10**7))
 
 
 def test_ranked_search_equals_sql(spark, small, monkeypatch):
