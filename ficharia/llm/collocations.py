@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ BEST = 2000
 #: Per cent of a phrase's occurrences that a longer candidate must cover to take its place.
 COVERED = 50
 #: Bytes of text that a task hashes at once.
-CHUNK = 8 << 20
+CHUNK = 4 << 20
 #: Bytes of text whose fingerprints are merged in one group.
 MERGED = 16 << 20
 #: Parts that a language's phrases are ranked in before the best of each are compared.
@@ -57,15 +58,15 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
     """``chunk``, ``lang``, ``n`` (words) and normalised ``text``: all words of ``docs``, some megabytes to a row."""
     def pack(batches):
         waiting: dict[str, list[bytes]] = {}
-        size = 0
+        sizes: Counter[str] = Counter()
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, texts in waiting.items():
-                text = b"".join(texts)
+        def flush(langs: list[str]) -> Iterator[pa.RecordBatch]:
+            for lang in langs:
+                text = b"".join(waiting.pop(lang))
+                sizes.pop(lang)
                 words = text.count(b" ") + text.count(b"\n")
                 if words:
                     yield pa.record_batch([[uuid.uuid4().hex], [lang], pa.array([words], pa.int64()), pa.array([text], pa.binary())], ["chunk", "lang", "n", "text"])
-            waiting.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
@@ -74,11 +75,13 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
                     cut = _BREAK.search(text, at + CHUNK)
                     end = cut.end() if cut else len(text)
                     waiting.setdefault(lang, []).append(normalise(text[at:end]))
-                    size, at = size + end - at, end
-                    if size >= CHUNK:
-                        yield from flush()
-                        size = 0
-        yield from flush()
+                    sizes[lang] += end - at
+                    at = end
+                    if sizes[lang] >= CHUNK:
+                        yield from flush([lang])
+                    elif sizes.total() >= 8 * CHUNK:  # very many languages
+                        yield from flush(list(waiting))
+        yield from flush(list(waiting))
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
     return texts.mapInArrow(pack, "chunk string, lang string, n long, text binary")
