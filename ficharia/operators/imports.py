@@ -138,20 +138,24 @@ def given_id(v: Column, t: Column) -> Column:
 
 
 def coerce_fields(elems: DataFrame) -> DataFrame:
-    """Object elements as the registry's eleven fields, with the import's defaults.
+    """Object elements as the registry's eleven fields, with the import's defaults."""
+    return _coerced(elems.filter(F.col("kind") == "object"), [])
+
+
+def _coerced(objs: DataFrame, keep: list[str]) -> DataFrame:
+    """The eleven fields of each element, and the columns ``keep``.
 
     The object is read as a map of variants and every value's text is taken
     once by one lambda, which keeps the generated code small however many
     keys are read.
     """
-    objs = elems.filter(F.col("kind") == "object")
     as_map = F.try_variant_get("value", "$", "map<string,variant>")
     texts = F.transform_values(as_map, lambda k, v: field_text(v, F.schema_of_variant(v)))
     raw_id = F.try_element_at(as_map, F.lit("id"))
     # Objects and arrays are written out as JSON in the file's own key order.
     nested = [F.when(F.schema_of_variant(F.try_element_at(as_map, F.lit(k))).rlike("^(OBJECT|ARRAY)"),
                      F.get_json_object("raw", f"$.{k}")).alias(f"_j_{k}") for k in IMPORT_KEYS if k != "id"]
-    staged = objs.select("file_name", "uploaded_at", "ordinal",
+    staged = objs.select("file_name", "uploaded_at", "ordinal", *keep,
                          F.coalesce(given_id(raw_id, F.schema_of_variant(raw_id)),
                                     F.col("ordinal") + 1).alias("id"),
                          texts.alias("_texts"), *nested)
@@ -165,7 +169,7 @@ def coerce_fields(elems: DataFrame) -> DataFrame:
     trimmed = staged.select(
         "*", T.js_trim(blank("nome")).alias("nome"), T.js_trim(blank("sobrenome")).alias("sobrenome"))
     return trimmed.select(
-        "file_name", "uploaded_at", "ordinal", "id", "nome", "sobrenome",
+        "file_name", "uploaded_at", "ordinal", *keep, "id", "nome", "sobrenome",
         F.coalesce(text("nome_completo"), T.full_name("nome", "sobrenome")).alias("nome_completo"),
         T.digits_only(blank("cpf")).alias("cpf"),
         T.js_trim(blank("email")).alias("email"),
@@ -189,19 +193,53 @@ def drop_invalid(coerced: DataFrame) -> DataFrame:
     return coerced.filter(invalid_reason().isNull())
 
 
-def import_rows(files: DataFrame) -> DataFrame:
-    """Kept rows of every importable file, numbered per file by ``row_index``.
+def judged_elements(files: DataFrame) -> DataFrame:
+    """Every element of every file in one pass: its coerced fields and the ``reason`` to skip it, if any.
+
+    A file that cannot be imported has one row, with its ``error``, and so has
+    an empty array, without one; both have no ``ordinal``. Jobs store these rows
+    and take failed files, kept rows and the latest file from them.
+    """
+    parsed = parse_files(files)
+    raw = F.from_json(F.when(F.col("error").isNull(), F.regexp_replace("body", "\\A\ufeff", "")), "array<string>")
+    pairs = F.arrays_zip(F.col("doc").alias("value"), raw.alias("raw"))
+    rows = parsed.select("file_name", "uploaded_at", "error", F.posexplode_outer(pairs).alias("ordinal", "e"))
+    rows = rows.select("file_name", "uploaded_at", "error", F.col("ordinal").cast("bigint"),
+                       F.when(F.col("ordinal").isNotNull(), json_kind(F.col("e.value"))).alias("kind"),
+                       F.col("e.value").alias("value"), F.col("e.raw").alias("raw"))
+    reason = F.when(F.col("kind") != "object", F.lit("not_object")).when(F.col("ordinal").isNotNull(), invalid_reason())
+    return _coerced(rows, ["error", "kind"]).withColumn("reason", reason).drop("kind")
+
+
+def kept_rows(judged: DataFrame) -> DataFrame:
+    """The rows that each file keeps, numbered per file by ``row_index``.
 
     Valid rows claim their CPF in file order; the per-file first is found by
     a grouped ``min`` on ordinal, so repeated CPFs collapse map-side.
     """
-    valid = drop_invalid(coerce_fields(elements(files)))
+    valid = judged.filter(F.col("ordinal").isNotNull() & F.col("reason").isNull())
     firsts = valid.groupBy("file_name", "cpf").agg(F.min("ordinal").alias("ordinal"))
     kept = valid.join(firsts, ["file_name", "cpf", "ordinal"], "left_semi")
     return dense_index(kept, ["file_name", "ordinal"], per=["file_name"]).select(
         "file_name", "uploaded_at", "ordinal", "row_index", "id", *REGISTRY_FIELDS)
 
 
+def import_rows(files: DataFrame) -> DataFrame:
+    """Kept rows of every importable file."""
+    return kept_rows(judged_elements(files))
+
+
+def failures(judged: DataFrame) -> DataFrame:
+    """The files that cannot be imported, with their error."""
+    return judged.filter(F.col("error").isNotNull()).select("file_name", "uploaded_at", "error")
+
+
+def latest_file(judged: DataFrame) -> str | None:
+    """Name of the most recently uploaded file that imports; on equal times the greatest name."""
+    last = judged.filter(F.col("error").isNull()).agg(F.max(F.struct("uploaded_at", "file_name")).alias("last")).first()["last"]
+    return last and last["file_name"]
+
+
 def skipped_elements(files: DataFrame) -> DataFrame:
     """Elements the import skips, with the reason."""
     elems = elements(files)
@@ -214,10 +252,3 @@ def skipped_elements(files: DataFrame) -> DataFrame:
     dups = valid.join(firsts, ["file_name", "cpf", "ordinal"], "left_anti").select(
         "file_name", "ordinal", F.lit("duplicate_cpf").alias("reason"))
     return not_obj.unionByName(bad).unionByName(dups)
-
-
-def latest_importable(files: DataFrame) -> DataFrame:
-    """The name of the most recently uploaded file that imports (one row or none)."""
-    ok = parse_files(files).filter(F.col("error").isNull())
-    return ok.agg(F.max_by("file_name", F.struct("uploaded_at", "file_name")).alias("file_name")) \
-             .filter(F.col("file_name").isNotNull())

@@ -12,7 +12,9 @@ placeholder CPF) before the shuffle. Joins back are on unique keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ficharia.functions import text as T
@@ -21,7 +23,7 @@ from ficharia.operators.requests import (
     ARRIVAL, ENTRY_FIELDS, KEY, REGISTRY_FIELDS, basic_reason, checked_requests, entry_reason,
     single_line, stored_fields,
 )
-from ficharia.session import compact, materialize_parts
+from ficharia.session import compact, materialize, materialize_parts
 
 REGISTRY_COLUMNS = ["pos", "id", *REGISTRY_FIELDS]
 CHANGE_OPS = ["insert", "edit", "delete", "clear"]
@@ -235,22 +237,22 @@ def apply_edits(table: DataFrame, edits: DataFrame, top: int = 0) -> tuple[DataF
     bad = _reject(edits.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (edits.filter(F.col("reason").isNull())
                .select("change_seq", "batch_no", "op", "id", *stored_fields("_l_")))
-    ok = ok.join(cpf_holders(table).hint("merge"), "cpf", "left")
+    ok = ok.join(cpf_holders(table), "cpf", "left")
     conflict = F.coalesce(held_by_other(F.col("id")), F.lit(False))
     dup_held = _reject(ok.filter(conflict), F.lit("duplicate_cpf"))
     ok = ok.filter(~conflict).select("change_seq", "batch_no", "op", "id", *REGISTRY_FIELDS)
     latest = last_per_key(ok, "id", ["change_seq"], ["batch_no", "op", *REGISTRY_FIELDS])
     winners = first_per_key(latest, "cpf", ["change_seq"],
                             ["id", "batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
-    dup_edits = _reject(latest.join(winners.select("change_seq").hint("merge"), "change_seq", "left_anti"),
+    dup_edits = _reject(latest.join(winners.select("change_seq"), "change_seq", "left_anti"),
                         F.lit("duplicate_cpf"))
 
     first_rows = table.groupBy("id").agg(F.min("pos").alias("_first_pos"))
-    placed = winners.join(first_rows.hint("merge"), "id", "left")
+    placed = winners.join(first_rows, "id", "left")
     replaced = placed.filter(F.col("_first_pos").isNotNull()).select(
         F.col("_first_pos").alias("pos"), *[F.col(c).alias("_e_" + c) for c in ["id", *REGISTRY_FIELDS]],
         "change_seq")
-    t = table.join(replaced.hint("merge"), "pos", "left").select(
+    t = table.join(replaced, "pos", "left").select(
         "pos",
         *[F.when(F.col("change_seq").isNotNull(), F.col("_e_" + c)).otherwise(F.col(c)).alias(c)
           for c in ["id", *REGISTRY_FIELDS]],
@@ -273,12 +275,12 @@ def apply_inserts(table: DataFrame, inserts: DataFrame, top: int = 0, top_id: in
     bad = _reject(inserts.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (inserts.filter(F.col("reason").isNull())
                  .select("change_seq", "batch_no", "op", *stored_fields("_l_")))
-    held = table.select("cpf").distinct().hint("merge")
+    held = table.select("cpf").distinct()
     free = ok.join(held, "cpf", "left_anti")
     dup_held = _reject(ok.join(held, "cpf", "left_semi"), F.lit("duplicate_cpf"))
     winners = first_per_key(free, "cpf", ["change_seq"],
                             ["batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
-    dup_new = _reject(free.join(winners.select("change_seq").hint("merge"), "change_seq", "left_anti"),
+    dup_new = _reject(free.join(winners.select("change_seq"), "change_seq", "left_anti"),
                       F.lit("duplicate_cpf"))
     stats = scalars(table, _top=F.least(F.min("pos"), F.lit(top)),
                     _base=F.greatest(F.max("id"), F.lit(top_id), F.lit(0)) + 1)
@@ -289,58 +291,112 @@ def apply_inserts(table: DataFrame, inserts: DataFrame, top: int = 0, top_id: in
         bad.unionByName(dup_held).unionByName(dup_new)
 
 
-def apply_change_batch(table: DataFrame, batch: DataFrame,
-                       cached: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply one delivery batch: clears, deletes, edits, then inserts.
+@dataclass
+class TableChanges:
+    """What a set of changes does to a registry table.
+
+    ``written`` holds the rows that the changes stored, with their ``pos`` and
+    ``change_seq``; ``gone`` the positions they removed; ``log`` one row per
+    change: ``outcome`` is 'applied', 'refused' (with ``reason``) or
+    'superseded', ``customer_id`` the id the change is about, and the ten
+    fields are those an applied insert or edit stored.
+    """
+
+    written: DataFrame
+    gone: DataFrame
+    log: DataFrame
+
+    def apply_to(self, table: DataFrame) -> DataFrame:
+        """``table`` after the changes; rows they left alone keep all their columns."""
+        moved = self.written.select("pos").union(self.gone.select("pos"))
+        return table.join(moved, "pos", "left_anti").unionByName(self.written, allowMissingColumns=True)
+
+    def rejects(self) -> DataFrame:
+        """The refused changes with the first rule they break."""
+        return self.log.filter(F.col("outcome") == "refused").select("change_seq", "batch_no", "op", "reason")
 
-    ``table`` has ``pos``, ``id`` and the ten fields; ``batch`` holds the
-    batch's distinct changes. Returns the new table (same columns plus
-    ``change_seq`` of the change that last wrote each row) and the rejects
-    ``(change_seq, batch_no, op, reason)``.
 
-    The rules only ever look at rows whose id or CPF occurs in the batch, so
-    those are taken out of the table first, and all other rows pass straight to
-    the result. The checked changes and the rows taken out are persisted (and
-    appended to ``cached`` for the caller to release after writing). Later
-    steps read the rows after edits and the edit rejects several times, so both
-    are written in one job to the shared folder and read back.
+def table_changes(table: DataFrame, changes: DataFrame) -> TableChanges:
+    """Work out distinct changes together: clears, deletes, edits, then inserts.
+
+    An edit without an id is an insert. The rules only ever look at rows whose
+    id or CPF occurs in the changes, so only those leave the table; the rest is
+    read once, for its top position and highest id. Each step is written to the
+    shared folder before the next ones read it.
     """
-    ch = checked_changes(batch).persist()
-    last_clear = ch.agg(F.max(F.when(F.col("op") == "clear", F.col("change_seq")))).first()[0]
-    ch = compact(ch)
-    if last_clear is not None:
-        table = table.limit(0)
-        ch = ch.filter(F.col("change_seq") > F.lit(last_clear))
-    bad_op = _reject(ch.filter(~F.col("op").isin(CHANGE_OPS)), F.lit("op"))
-
-    ids = (ch.filter(F.col("op").isin("delete", "edit") & F.col("id").isNotNull())
-             .groupBy("id").agg(F.max(F.col("op") == "delete").alias("_deleted")))
-    cpfs = (ch.filter(F.col("op").isin("insert", "edit") & F.col("reason").isNull())
-              .select(F.col("cpf_digits").alias("cpf")).distinct().withColumn("_named", F.lit(True)))
-    marked = (compact(table.select(*REGISTRY_COLUMNS)).join(ids, "id", "left").join(cpfs, "cpf", "left")
-              .filter(~F.coalesce("_deleted", F.lit(False))))
-    is_touched = F.col("_deleted").isNotNull() | F.col("_named").isNotNull()
-    others = marked.filter(~is_touched).select(*REGISTRY_COLUMNS)
-    touched = marked.filter(is_touched).select(*REGISTRY_COLUMNS).persist()
-    touched.count()
-    if cached is not None:
-        cached += [ch, touched]
-    top, top_id = (v or 0 for v in others.agg(F.min("pos"), F.max("id")).first())
-
-    edited, edit_rejects = apply_edits(compact(touched), ch.filter(F.col("op") == "edit"), top)
+    ch = compact(materialize(checked_changes(changes), "checked_changes"))
+    last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
+    live = ch if last_clear is None else ch.filter(F.col("change_seq") > F.lit(last_clear))
+    own_id = F.col("id").isNotNull()
+    edits = live.filter((F.col("op") == "edit") & own_id)
+    inserts = live.filter((F.col("op") == "insert") | ((F.col("op") == "edit") & ~own_id))
+    bad_op = _reject(live.filter(~F.col("op").isin(CHANGE_OPS)), F.lit("op"))
+
+    ids = (live.filter(F.col("op").isin("delete", "edit") & own_id)
+               .groupBy("id").agg(F.max(F.col("op") == "delete").alias("_deleted")))
+    cpfs = (live.filter(F.col("op").isin("insert", "edit") & F.col("reason").isNull())
+                .select(F.col("cpf_digits").alias("cpf")).distinct().withColumn("_named", F.lit(True)))
+    marked = (table.select(*REGISTRY_COLUMNS).join(ids, "id", "left").join(cpfs, "cpf", "left")
+                   .withColumn("_gone", F.lit(last_clear is not None) | F.coalesce("_deleted", F.lit(False))))
+    rest = Observation()
+    stays = F.col("_deleted").isNull() & F.col("_named").isNull() & ~F.col("_gone")
+    marked = marked.withColumn("_stays", stays).observe(
+        rest, F.min(F.when(F.col("_stays"), F.col("pos"))).alias("top"), F.max(F.when(F.col("_stays"), F.col("id"))).alias("top_id"))
+    taken = compact(materialize(marked.filter(~F.col("_stays")).select(*REGISTRY_COLUMNS, "_gone"), "touched_rows"))
+    top, top_id = rest.get["top"] or 0, rest.get["top_id"] or 0
+
+    touched = taken.filter(~F.col("_gone")).select(*REGISTRY_COLUMNS)
+    edited, edit_rejects = apply_edits(touched, edits, top)
     staged = materialize_parts({"table": edited, "rejects": edit_rejects}, "registry_after_edits")
-    result, insert_rejects = apply_inserts(compact(staged["table"]), ch.filter(F.col("op") == "insert"), top, top_id)
-    return (others.unionByName(result, allowMissingColumns=True),
-            bad_op.unionByName(staged["rejects"]).unionByName(insert_rejects))
+    result, insert_rejects = apply_inserts(compact(staged["table"]), inserts, top, top_id)
+    refused = bad_op.unionByName(compact(staged["rejects"])).unionByName(insert_rejects)
+
+    done = materialize_parts({"written": result.filter(F.col("change_seq").isNotNull()),
+                              "refused": refused.select("change_seq", F.col("reason").alias("refusal"))}, "changed_rows")
+    written = compact(done["written"])
+    stored = written.select("change_seq", F.col("id").alias("_id"), *[F.col(f).alias("_s_" + f) for f in REGISTRY_FIELDS])
+    log = ch.join(stored, "change_seq", "left").join(compact(done["refused"]), "change_seq", "left")
+    is_live = F.lit(True) if last_clear is None else F.col("change_seq") >= F.lit(last_clear)
+    applied = F.col("_s_cpf").isNotNull() | (F.col("op").isin("delete", "clear") & is_live)
+    outcome = F.when(F.col("refusal").isNotNull(), "refused").when(applied, "applied").otherwise("superseded")
+    return TableChanges(
+        written, taken.filter("_gone").select("pos").join(written.select("pos"), "pos", "left_anti"),
+        log.select("change_seq", "batch_no", "changed_at", "op", F.coalesce("_id", "id").alias("customer_id"), outcome.alias("outcome"),
+                   F.col("refusal").alias("reason"), *[F.col("_s_" + f).alias(f) for f in REGISTRY_FIELDS]))
+
+
+def apply_change_batch(table: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply one delivery batch of distinct changes; returns the new table and the rejects.
+
+    The table's rows keep ``pos``; ``change_seq`` names the change of this
+    batch that wrote a row, null for all others.
+    """
+    done = table_changes(table, batch)
+    return done.apply_to(table.select(*REGISTRY_COLUMNS)), done.rejects()
 
 
 def upsert_rows(reg: DataFrame, raw_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply every exact 'edit' change to ``reg``; returns (result, rejects)."""
-    edits = checked_changes(distinct_changes(raw_changes.filter(F.col("op") == "edit")))
-    table, rejects = apply_edits(reg.select(*REGISTRY_COLUMNS), edits)
+    table, rejects = apply_change_batch(reg, distinct_changes(raw_changes.filter(F.col("op") == "edit")))
     return dense_index(table, ["pos"]), rejects
 
 
+def change_history(logs: DataFrame, registry: DataFrame) -> DataFrame:
+    """The logs of all batches as one history per customer.
+
+    ``step`` numbers the changes of a ``customer_id`` by batch and sequence
+    (null without an id); ``current`` tells whether a row of ``registry``, the
+    table after the last batch, is as this change wrote it.
+    """
+    step = F.row_number().over(Window.partitionBy("customer_id").orderBy("batch_no", "change_seq")).cast("long")
+    known = logs.filter(F.col("customer_id").isNotNull()).withColumn("step", step)
+    whole = known.unionByName(logs.filter(F.col("customer_id").isNull()), allowMissingColumns=True)
+    live = registry.select("change_seq").filter(F.col("change_seq").isNotNull()).distinct().withColumn("_live", F.lit(True))
+    return whole.join(live, "change_seq", "left").select(
+        "customer_id", "step", "change_seq", "batch_no", "changed_at", "op", "outcome", "reason",
+        F.coalesce("_live", F.lit(False)).alias("current"), *REGISTRY_FIELDS)
+
+
 def cpf_conflicts(reg: DataFrame, raw_changes: DataFrame) -> DataFrame:
     """Insert/edit changes whose digit CPF is held by a row with another id."""
     ch = distinct_changes(raw_changes.filter(F.col("op").isin("insert", "edit")))

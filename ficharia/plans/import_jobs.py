@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ficharia.operators import imports as I
 from ficharia.operators.requests import REGISTRY_FIELDS
-from ficharia.session import read_table, run_dir
+from ficharia.operators.uploads import compare_rows
+from ficharia.session import materialize, read_table, run_dir
 from ficharia.sinks import snapshots
 
 
@@ -17,22 +18,20 @@ def _files(spark: SparkSession, base: str) -> DataFrame:
 
 def imported_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every importable file's kept rows; the latest one becomes the current registry."""
-    files = _files(spark, base)
     out = run_dir(spark, "import_registry")
-    I.failed_files(files).write.mode("overwrite").parquet(f"{out}/failed_files")
-    rows = I.import_rows(files)
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    judged = materialize(I.judged_elements(_files(spark, base)), "judged_elements")
+    I.failures(judged).write.mode("overwrite").parquet(f"{out}/failed_files")
+    I.kept_rows(judged).write.mode("overwrite").parquet(f"{out}/rows")
     stored = spark.read.parquet(f"{out}/rows")
-    _save_latest(stored, I.latest_importable(files), f"{out}/registry")
+    save_latest(stored, I.latest_file(judged), f"{out}/registry")
     return stored.drop("uploaded_at")
 
 
-def _save_latest(rows: DataFrame, latest: DataFrame, root: str) -> DataFrame:
-    current = rows.join(latest, "file_name", "left_semi").select(
-        F.col("row_index").alias("pos"), "id", *REGISTRY_FIELDS)
-    if latest.count():
-        snapshots.save_snapshot(current, root)
-    return current
+def save_latest(rows: DataFrame, latest: str | None, root: str) -> None:
+    """Save the latest importing file's rows as the current registry; without any it stays as it is."""
+    if latest is not None:
+        snapshots.save_snapshot(rows.filter(F.col("file_name") == latest).select(
+            F.col("row_index").alias("pos"), "id", *REGISTRY_FIELDS), root)
 
 
 def failed_imports(spark: SparkSession, base: str) -> DataFrame:
@@ -63,17 +62,16 @@ def skipped_elements(spark: SparkSession, base: str) -> DataFrame:
 
 def replaced_registry(spark: SparkSession, base: str) -> DataFrame:
     """The registry replaced by the latest importable file, saved as a new version."""
-    files = _files(spark, base)
     out = run_dir(spark, "replace_registry")
-    rows = I.import_rows(files)
-    latest = I.latest_importable(files)
-    current = rows.join(latest, "file_name", "left_semi").select(
-        "row_index", "id", *REGISTRY_FIELDS)
-    if latest.count():
-        snapshots.save_snapshot(current.withColumnRenamed("row_index", "pos"), f"{out}/registry")
+    judged = materialize(I.judged_elements(_files(spark, base)), "judged_elements")
+    save_latest(I.kept_rows(judged), I.latest_file(judged), f"{out}/registry")
     return snapshots.load_snapshot(spark, f"{out}/registry").withColumnRenamed("pos", "row_index")
 
 
-def file_elements(files: DataFrame) -> DataFrame:
-    """Elements of the importable files with their JSON kind."""
-    return I.elements(files).select("file_name", "ordinal", "kind")
+def import_preview(spark: SparkSession, base: str) -> DataFrame:
+    """What importing the latest file would add, remove and change in the stored registry, which stays as it is."""
+    judged = materialize(I.judged_elements(_files(spark, base)), "judged_elements")
+    latest = I.latest_file(judged)
+    incoming = I.kept_rows(judged.filter(F.col("file_name") == latest) if latest else judged.limit(0))
+    stored = read_table(spark, base, "registry_rows")
+    return compare_rows(stored if latest else stored.limit(0), incoming)

@@ -1,7 +1,8 @@
 """Keep the registry current from a stream of change batches.
 
 The state is the versioned registry snapshot: version ``b + 1`` is the
-registry after delivery batch ``b`` and version 0 is the starting registry.
+registry after delivery batch ``b`` and version 0 is the starting registry. A
+version stores the rows that its batch changed and what became of each change.
 Each micro-batch stores its changes and applies all batches from the lowest it
 holds in ascending order, reading the latest complete version below ``b + 1``
 and overwriting version ``b + 1``, so a micro-batch replayed after a failure
@@ -13,12 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ficharia.operators import registry as R
+from ficharia.operators.requests import REGISTRY_FIELDS
 from ficharia.session import compact
 from ficharia.sinks import snapshots
 
 
+#: The registry with the change that last wrote each row (null for rows of the starting registry).
+TRACED = StructType([*snapshots.REGISTRY_SCHEMA.fields, StructField("change_seq", LongType())])
+LOG = ("change_seq long, batch_no int, changed_at timestamp, op string, customer_id long, outcome string, reason string, "
+       + ", ".join(f"{c} string" for c in REGISTRY_FIELDS))
+
+
 def apply_micro_batch(spark: SparkSession, rows: DataFrame, root: str, micro_batch: int) -> None:
     """Store the received changes, then apply every delivery batch from the lowest received onwards.
 
@@ -34,12 +43,9 @@ def apply_micro_batch(spark: SparkSession, rows: DataFrame, root: str, micro_bat
             continue
         stored = (spark.read.schema(rows.schema).option("basePath", received)
                        .parquet(f"{received}/micro_batch=*/batch_no={b}"))
-        table = snapshots.load_snapshot(spark, registry_root, before=b + 1)
-        cached: list[DataFrame] = []
-        new_table, rejects = R.apply_change_batch(table, R.distinct_changes(compact(stored)), cached=cached)
-        snapshots.save_snapshot(new_table.select(*R.REGISTRY_COLUMNS), registry_root, b + 1, rejects=rejects)
-        for df in cached:
-            df.unpersist()
+        table = snapshots.load_snapshot(spark, registry_root, TRACED, before=b + 1)
+        done = R.table_changes(table, R.distinct_changes(compact(stored)))
+        snapshots.save_changes(table, done, registry_root, b + 1, log=done.log)
 
 
 def run_change_stream(spark: SparkSession, changes: DataFrame, initial: DataFrame, root: str,
@@ -71,5 +77,13 @@ def current_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def change_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every change refused by any applied batch (stored with that batch's version)."""
-    return snapshots.load_rejects(spark, f"{root}/registry").select(
-        "change_seq", "batch_no", "op", "reason")
+    return _log(spark, root).where("outcome = 'refused'").select("change_seq", "batch_no", "op", "reason")
+
+
+def change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every change, as one history per customer."""
+    return R.change_history(_log(spark, root), snapshots.load_snapshot(spark, f"{root}/registry", TRACED))
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.load_part(spark, f"{root}/registry", "log", LOG)

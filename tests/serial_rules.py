@@ -123,7 +123,7 @@ def apply_batch(table: list[dict], changes: list[dict]) -> tuple[list[dict], dic
     deleted = {c["id"] for c in changes if c["op"] == "delete" and c["id"] is not None}
     rows = [r for r in rows if r["id"] not in deleted]
     passing = []
-    for c in (c for c in changes if c["op"] == "edit"):
+    for c in (c for c in changes if c["op"] == "edit" and c["id"] is not None):
         line = single_line(c)
         why = reason(line)
         if why:
@@ -154,7 +154,7 @@ def apply_batch(table: list[dict], changes: list[dict]) -> tuple[list[dict], dic
     rows = list(reversed(prepended)) + rows
     held = {r["cpf"] for r in rows}
     new = []
-    for c in (c for c in changes if c["op"] == "insert"):
+    for c in (c for c in changes if c["op"] == "insert" or c["op"] == "edit" and c["id"] is None):
         line = single_line(c)
         why = reason(line)
         st = stored(line) if why is None else None

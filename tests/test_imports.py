@@ -72,7 +72,8 @@ def test_import_rows_and_skips(spark):
 
 def test_latest_importable_file(spark):
     df = files(spark, GOOD, "[]", "[1,")
-    assert [r["file_name"] for r in I.latest_importable(df).collect()] == ["f1.json"]
+    assert I.latest_file(I.judged_elements(df)) == "f1.json"
+    assert I.latest_file(I.judged_elements(df.where("body = '[1,'"))) is None
 
 
 def test_number_text_follows_javascript(spark):
