@@ -14,6 +14,7 @@ from ficharia.operators import intake as IN
 from ficharia.operators import mailmerge as M
 from ficharia.plans.registry_jobs import _registry
 from ficharia.session import read_table, run_dir
+from ficharia.sinks.handover import hand_over
 
 REPLY_KINDS = ["no_attachments", "missing_documents"]
 
@@ -141,6 +142,18 @@ def forwards(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/forwarded_manifest")
 
 
+def forwarded_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The files of every complete request, handed to the next desk's folder and read back from there.
+
+    ``root`` is the folder that runs share; a run adds only files that are not there yet.
+    """
+    box = Mailbox(spark, base)
+    complete = box.checked.filter("complete").select("request_id")
+    content = IN.kept_attachments(box.parsed, box.requests, with_content=True).select("request_id", "attachment_no", "content")
+    files = box.docs.join(complete, "request_id").join(content, ["request_id", "attachment_no"])
+    return hand_over(files, root or run_dir(spark, "forwarded_files"))
+
+
 def outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Each request's final state: pending, forwarded or concluded by a confirmation."""
     box = Mailbox(spark, base)
