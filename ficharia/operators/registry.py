@@ -62,16 +62,6 @@ def next_id_value(reg: DataFrame) -> int:
     return int(next_id(reg).first()["next_id"])
 
 
-def scalars(df: DataFrame, **aggs: Column) -> DataFrame:
-    """A one-row global aggregate, keyed for ``attach``."""
-    return df.agg(*[v.alias(k) for k, v in aggs.items()]).withColumn("_one", F.lit(0))
-
-
-def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row (broadcast of one row)."""
-    return df.withColumn("_one", F.lit(0)).join(F.broadcast(one_row), "_one").drop("_one")
-
-
 def display_order(reg: DataFrame) -> DataFrame:
     """Each row with its dense 0-based rank in ascending ``pos``."""
     return dense_index(reg, ["pos"])
@@ -207,10 +197,9 @@ def distinct_changes(raw_changes: DataFrame) -> DataFrame:
 
 
 def checked_changes(changes: DataFrame) -> DataFrame:
-    """Changes with single-line fields, the entry ``reason`` and ``cpf_digits``."""
-    ch = single_line(changes, ENTRY_FIELDS, "_l_")
-    return ch.select("*", entry_reason("_l_").alias("reason"),
-                     T.digits_only("_l_cpf").alias("cpf_digits"))
+    """Changes with the ten fields as the registry would store them and the entry ``reason`` against it, if any."""
+    return single_line(changes, ENTRY_FIELDS, "_l_").select(
+        "change_seq", "batch_no", "changed_at", "op", "id", entry_reason("_l_").alias("reason"), *stored_fields("_l_"))
 
 
 def _reject(df: DataFrame, reason: Column) -> DataFrame:
@@ -222,70 +211,65 @@ def delete_by_id(table: DataFrame, ids: DataFrame) -> DataFrame:
     return table.join(ids.select("id").filter(F.col("id").isNotNull()).distinct(), "id", "left_anti")
 
 
-def apply_edits(table: DataFrame, edits: DataFrame, top: int = 0) -> tuple[DataFrame, DataFrame]:
+def apply_edits(table: DataFrame, edits: DataFrame, top: int, first_seq: int) -> tuple[DataFrame, DataFrame]:
     """Apply checked edits to ``table`` (with ``pos``); returns (table, rejects).
 
     An edit must pass the entry checks and its CPF may be held by no row of
     another id. Per id the last passing edit stays, then per CPF the earliest.
     It replaces the row with its id and the smallest ``pos`` in place, or is
     prepended (later edits on top) when no row has the id. Prepended rows take
-    positions ``top - 1 - (change_seq - first change_seq)``: ordered, with gaps,
-    so no ranking pass is needed; ``top`` is the smallest position of rows left
-    out of ``table``. The result keeps ``change_seq`` of the edit
-    applied to each row (null when untouched).
+    positions ``top - 1 - (change_seq - first_seq)``: ordered, with gaps, so no
+    ranking pass is needed. No row lies above ``top`` and no edit comes before
+    ``first_seq``. The result keeps ``change_seq`` of the edit applied to each
+    row (null when untouched).
     """
     bad = _reject(edits.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (edits.filter(F.col("reason").isNull())
-               .select("change_seq", "batch_no", "op", "id", *stored_fields("_l_")))
-    ok = ok.join(cpf_holders(table), "cpf", "left")
+               .select("change_seq", "batch_no", "op", "id", *REGISTRY_FIELDS))
+    ok = ok.join(cpf_holders(table).hint("merge"), "cpf", "left")
     conflict = F.coalesce(held_by_other(F.col("id")), F.lit(False))
     dup_held = _reject(ok.filter(conflict), F.lit("duplicate_cpf"))
     ok = ok.filter(~conflict).select("change_seq", "batch_no", "op", "id", *REGISTRY_FIELDS)
     latest = last_per_key(ok, "id", ["change_seq"], ["batch_no", "op", *REGISTRY_FIELDS])
     winners = first_per_key(latest, "cpf", ["change_seq"],
                             ["id", "batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
-    dup_edits = _reject(latest.join(winners.select("change_seq"), "change_seq", "left_anti"),
+    dup_edits = _reject(latest.join(winners.select("change_seq").hint("merge"), "change_seq", "left_anti"),
                         F.lit("duplicate_cpf"))
 
     first_rows = table.groupBy("id").agg(F.min("pos").alias("_first_pos"))
-    placed = winners.join(first_rows, "id", "left")
+    placed = winners.join(first_rows.hint("merge"), "id", "left")
     replaced = placed.filter(F.col("_first_pos").isNotNull()).select(
         F.col("_first_pos").alias("pos"), *[F.col(c).alias("_e_" + c) for c in ["id", *REGISTRY_FIELDS]],
         "change_seq")
-    t = table.join(replaced, "pos", "left").select(
+    t = table.join(replaced.hint("merge"), "pos", "left").select(
         "pos",
         *[F.when(F.col("change_seq").isNotNull(), F.col("_e_" + c)).otherwise(F.col(c)).alias(c)
           for c in ["id", *REGISTRY_FIELDS]],
         "change_seq")
-    stats = scalars(table, _top=F.least(F.min("pos"), F.lit(top)))
-    first_seq = scalars(edits, _c0=F.min("change_seq"))
-    prepended = attach(attach(placed.filter(F.col("_first_pos").isNull()), stats), first_seq).select(
-        (F.col("_top") - 1 - (F.col("change_seq") - F.col("_c0"))).alias("pos"),
+    prepended = placed.filter(F.col("_first_pos").isNull()).select(
+        (F.lit(top - 1 + first_seq) - F.col("change_seq")).alias("pos"),
         "id", *REGISTRY_FIELDS, "change_seq")
     return t.unionByName(prepended), bad.unionByName(dup_held).unionByName(dup_edits)
 
 
-def apply_inserts(table: DataFrame, inserts: DataFrame, top: int = 0, top_id: int = 0) -> tuple[DataFrame, DataFrame]:
+def apply_inserts(table: DataFrame, inserts: DataFrame, top: int, next_free: int) -> tuple[DataFrame, DataFrame]:
     """Prepend passing inserts with CPFs unused in ``table``; returns (table, rejects).
 
-    The k-th winning insert (by change_seq) gets id ``next_id + k - 1``;
-    newer inserts go higher. ``top`` and ``top_id`` are the smallest position
-    and the highest id of rows left out of ``table``.
+    The k-th winning insert (by change_seq) gets id ``next_free + k - 1``;
+    newer inserts go higher. No row lies above position ``top``.
     """
     bad = _reject(inserts.filter(F.col("reason").isNotNull()), F.col("reason"))
     ok = (inserts.filter(F.col("reason").isNull())
-                 .select("change_seq", "batch_no", "op", *stored_fields("_l_")))
-    held = table.select("cpf").distinct()
+                 .select("change_seq", "batch_no", "op", *REGISTRY_FIELDS))
+    held = table.select("cpf").distinct().hint("merge")
     free = ok.join(held, "cpf", "left_anti")
     dup_held = _reject(ok.join(held, "cpf", "left_semi"), F.lit("duplicate_cpf"))
     winners = first_per_key(free, "cpf", ["change_seq"],
                             ["batch_no", "op", *[c for c in REGISTRY_FIELDS if c != "cpf"]])
-    dup_new = _reject(free.join(winners.select("change_seq"), "change_seq", "left_anti"),
+    dup_new = _reject(free.join(winners.select("change_seq").hint("merge"), "change_seq", "left_anti"),
                       F.lit("duplicate_cpf"))
-    stats = scalars(table, _top=F.least(F.min("pos"), F.lit(top)),
-                    _base=F.greatest(F.max("id"), F.lit(top_id), F.lit(0)) + 1)
-    new_rows = attach(dense_index(winners, ["change_seq"], "_k"), stats).select(
-        (F.col("_top") - 1 - F.col("_k")).alias("pos"), (F.col("_base") + F.col("_k")).alias("id"),
+    new_rows = dense_index(winners, ["change_seq"], "_k").select(
+        (F.lit(top - 1) - F.col("_k")).alias("pos"), (F.lit(next_free) + F.col("_k")).alias("id"),
         *REGISTRY_FIELDS, "change_seq")
     return table.unionByName(new_rows, allowMissingColumns=True), \
         bad.unionByName(dup_held).unionByName(dup_new)
@@ -325,7 +309,7 @@ def table_changes(table: DataFrame, changes: DataFrame) -> TableChanges:
     shared folder before the next ones read it.
     """
     ch = compact(materialize(checked_changes(changes), "checked_changes"))
-    last_clear = ch.filter(F.col("op") == "clear").agg(F.max("change_seq")).first()[0]
+    last_clear, first_seq, last_seq = ch.agg(F.max(F.when(F.col("op") == "clear", F.col("change_seq"))), F.min("change_seq"), F.max("change_seq")).first()
     live = ch if last_clear is None else ch.filter(F.col("change_seq") > F.lit(last_clear))
     own_id = F.col("id").isNotNull()
     edits = live.filter((F.col("op") == "edit") & own_id)
@@ -335,27 +319,29 @@ def table_changes(table: DataFrame, changes: DataFrame) -> TableChanges:
     ids = (live.filter(F.col("op").isin("delete", "edit") & own_id)
                .groupBy("id").agg(F.max(F.col("op") == "delete").alias("_deleted")))
     cpfs = (live.filter(F.col("op").isin("insert", "edit") & F.col("reason").isNull())
-                .select(F.col("cpf_digits").alias("cpf")).distinct().withColumn("_named", F.lit(True)))
+                .select("cpf").distinct().withColumn("_named", F.lit(True)))
     marked = (table.select(*REGISTRY_COLUMNS).join(ids, "id", "left").join(cpfs, "cpf", "left")
                    .withColumn("_gone", F.lit(last_clear is not None) | F.coalesce("_deleted", F.lit(False))))
     rest = Observation()
     stays = F.col("_deleted").isNull() & F.col("_named").isNull() & ~F.col("_gone")
     marked = marked.withColumn("_stays", stays).observe(
-        rest, F.min(F.when(F.col("_stays"), F.col("pos"))).alias("top"), F.max(F.when(F.col("_stays"), F.col("id"))).alias("top_id"))
+        rest, F.min("pos").alias("top"), F.max(F.when(~F.col("_gone"), F.col("id"))).alias("top_id"))
     taken = compact(materialize(marked.filter(~F.col("_stays")).select(*REGISTRY_COLUMNS, "_gone"), "touched_rows"))
-    top, top_id = rest.get["top"] or 0, rest.get["top_id"] or 0
+    top, first_seq = rest.get["top"] or 0, first_seq or 0
 
     touched = taken.filter(~F.col("_gone")).select(*REGISTRY_COLUMNS)
-    edited, edit_rejects = apply_edits(touched, edits, top)
+    edited, edit_rejects = apply_edits(touched, edits, top, first_seq)
     staged = materialize_parts({"table": edited, "rejects": edit_rejects}, "registry_after_edits")
-    result, insert_rejects = apply_inserts(compact(staged["table"]), inserts, top, top_id)
+    after_edits = compact(staged["table"])
+    next_free = max(rest.get["top_id"] or 0, next_id_value(after_edits) - 1) + 1
+    result, insert_rejects = apply_inserts(after_edits, inserts, top - 1 - (last_seq or 0) + first_seq, next_free)
     refused = bad_op.unionByName(compact(staged["rejects"])).unionByName(insert_rejects)
 
     done = materialize_parts({"written": result.filter(F.col("change_seq").isNotNull()),
                               "refused": refused.select("change_seq", F.col("reason").alias("refusal"))}, "changed_rows")
     written = compact(done["written"])
     stored = written.select("change_seq", F.col("id").alias("_id"), *[F.col(f).alias("_s_" + f) for f in REGISTRY_FIELDS])
-    log = ch.join(stored, "change_seq", "left").join(compact(done["refused"]), "change_seq", "left")
+    log = ch.drop("reason").join(stored, "change_seq", "left").join(compact(done["refused"]), "change_seq", "left")
     is_live = F.lit(True) if last_clear is None else F.col("change_seq") >= F.lit(last_clear)
     applied = F.col("_s_cpf").isNotNull() | (F.col("op").isin("delete", "clear") & is_live)
     outcome = F.when(F.col("refusal").isNotNull(), "refused").when(applied, "applied").otherwise("superseded")
