@@ -29,7 +29,7 @@ COVERED = 50
 #: Bytes of text that a task hashes at once.
 CHUNK = 4 << 20
 #: Bytes of text whose fingerprints are merged in one group.
-MERGED = 16 << 20
+MERGED = 8 << 20
 #: Parts that a language's phrases are ranked in before the best of each are compared.
 RANKED_IN = 64
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
@@ -69,8 +69,8 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
                     yield pa.record_batch([[uuid.uuid4().hex], [lang], pa.array([words], pa.int64()), pa.array([text], pa.binary())], ["chunk", "lang", "n", "text"])
 
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                at = 0
+            for lang, whole in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
+                text, at = whole.as_py(), 0
                 while at < len(text):  # long texts are cut where pieces end
                     cut = _BREAK.search(text, at + CHUNK)
                     end = cut.end() if cut else len(text)
