@@ -55,7 +55,10 @@ def normalise(text: bytes) -> bytes:
 
 
 def pack_chunks(docs: DataFrame) -> DataFrame:
-    """``chunk``, ``lang``, ``n`` (words) and normalised ``text``: all words of ``docs``, some megabytes to a row."""
+    """``chunk``, ``lang``, ``n`` (words), ``size`` and normalised ``text``: all words of ``docs``, some megabytes to a row.
+
+    Texts are packed with zstd, as they are stored once and shuffled once.
+    """
     def pack(batches):
         waiting: dict[str, list[bytes]] = {}
         sizes: Counter[str] = Counter()
@@ -66,7 +69,8 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
                 sizes.pop(lang)
                 words = text.count(b" ") + text.count(b"\n")
                 if words:
-                    yield pa.record_batch([[uuid.uuid4().hex], [lang], pa.array([words], pa.int64()), pa.array([text], pa.binary())], ["chunk", "lang", "n", "text"])
+                    yield pa.record_batch([[uuid.uuid4().hex], [lang], pa.array([words], pa.int64()), pa.array([len(text)], pa.int64()),
+                                           pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary())], ["chunk", "lang", "n", "size", "text"])
 
         for batch in batches:
             for lang, whole in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
@@ -84,7 +88,7 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
         yield from flush(list(waiting))
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    return texts.mapInArrow(pack, "chunk string, lang string, n long, text binary")
+    return texts.mapInArrow(pack, "chunk string, lang string, n long, size long, text binary")
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -166,8 +170,8 @@ def frequent_places(chunks: DataFrame, groups: int, min_count: int, max_words: i
     def post(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                chunk, lang, text = (batch.column(c)[i].as_py() for c in ("chunk", "lang", "text"))
-                marks, counts, places = chunk_phrases(text, lang, max_words)
+                chunk, lang, size, text = (batch.column(c)[i].as_py() for c in ("chunk", "lang", "size", "text"))
+                marks, counts, places = chunk_phrases(pa.decompress(text, size, "zstd", asbytes=True), lang, max_words)
                 group = (marks >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # ranges of equal size
                 order = np.argsort(group << np.uint64(32) | marks & np.uint64(0xFFFFFFFF))
                 cuts = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
@@ -192,17 +196,18 @@ def frequent_places(chunks: DataFrame, groups: int, min_count: int, max_words: i
         return pa.table([pa.array([r[0] for r in rows], pa.string()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))],
                         ["chunk", "places", "counts"])
 
-    posted = chunks.select("chunk", "lang", "text").mapInArrow(post, "part long, chunk string, marks binary, counts binary, places binary")
+    posted = chunks.select("chunk", "lang", "size", "text").mapInArrow(post, "part long, chunk string, marks binary, counts binary, places binary")
     return posted.groupBy("part").applyInArrow(merge, "chunk string, places binary, counts binary")
 
 
 def frequent_phrases(chunks: DataFrame, min_count: int, max_words: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (words) and ``a`` (occurrences) of all phrases that occur ``min_count`` times or more."""
-    total = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = chunks.agg(F.sum("size")).first()[0] or 0
     places = frequent_places(chunks, max(1, -(-total // MERGED)), min_count, max_words)
 
     def spell(texts: pa.Table, found: pa.Table) -> pa.Table:
-        text, lang = texts.column("text")[0].as_py(), texts.column("lang")[0].as_py()
+        lang, size, text = (texts.column(c)[0].as_py() for c in ("lang", "size", "text"))
+        text = pa.decompress(text, size, "zstd", asbytes=True)
         a = np.frombuffer(text, np.uint8)
         ends = np.flatnonzero((a == 32) | (a == 10))
         place = np.concatenate([np.zeros(0, np.int64), *(from_planes(p.as_py()) for p in found.column("places"))])
@@ -213,7 +218,7 @@ def frequent_phrases(chunks: DataFrame, min_count: int, max_words: int) -> DataF
         return pa.table([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(more.astype(np.int32) + 1), pa.array(counts)],
                         ["lang", "phrase", "size", "a"])
 
-    spelled = chunks.select("chunk", "lang", "text").groupBy("chunk").cogroup(places.groupBy("chunk")).applyInArrow(
+    spelled = chunks.select("chunk", "lang", "size", "text").groupBy("chunk").cogroup(places.groupBy("chunk")).applyInArrow(
         spell, "lang string, phrase string, size int, a long")
     return spelled.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
