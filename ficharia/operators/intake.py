@@ -285,6 +285,38 @@ def request_outcomes(checked: DataFrame, receipts: DataFrame) -> DataFrame:
                       F.when(outcome == "concluded", F.col("confirmed_at")).alias("confirmed_at"))
 
 
+def receipt_mismatches(checked: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Confirmations for requests that never came or were never forwarded, one row per reference.
+
+    The desks are few; their names are gathered as a set per reference.
+    """
+    per_ref = receipts.groupBy(receipt_ref(F.col("request_ref")).alias("request_ref")).agg(
+        F.min("confirmed_at").alias("first_confirmed_at"), F.max("confirmed_at").alias("last_confirmed_at"),
+        F.array_sort(F.collect_set(F.lower("confirmed_by"))).alias("desks"))
+    known = checked.select(F.col("request_id").alias("request_ref"), "complete")
+    return per_ref.join(known, "request_ref", "left").filter(~F.coalesce("complete", F.lit(False))).select(
+        "request_ref", F.when(F.col("complete").isNull(), "unknown_request").otherwise("not_complete").alias("problem"),
+        "first_confirmed_at", "last_confirmed_at", "desks")
+
+
+def onboarding_progress(customers: DataFrame, checked: DataFrame, outcomes: DataFrame, required: list[str]) -> DataFrame:
+    """Per customer (``id``, ``cpf``, ``email``): the requests from their address, the furthest outcome and what is missing.
+
+    Requests are summed up per sender first, so an address that sends a large
+    share of the mail is one row when customers are joined to it.
+    """
+    stages = F.array(*[F.lit(x) for x in ("pending", "forwarded", "concluded")])
+    latest = F.max(F.struct("received_at", "request_id", "missing"))["missing"]
+    per_sender = checked.join(outcomes.select("request_id", "outcome"), "request_id").groupBy("sender").agg(
+        F.count(F.lit(1)).alias("requests"), F.max(F.array_position(stages, F.col("outcome"))).alias("_stage"), latest.alias("_missing"))
+    every = F.array(*[F.lit(r) for r in sorted(required)]).cast("array<string>")
+    keyed = customers.select("id", "cpf", "email", F.lower("email").alias("sender"))
+    return keyed.join(per_sender, "sender", "left").select(
+        "id", "cpf", "email", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce(F.try_element_at(stages, F.col("_stage").cast("int")), F.lit("no_request")).alias("stage"),
+        F.when(F.col("_stage") > 1, F.array().cast("array<string>")).otherwise(F.coalesce("_missing", every)).alias("missing"))
+
+
 def triage_view(checked: DataFrame) -> DataFrame:
     """The per-request triage summary without receipts (outcome pending or forwarded)."""
     return checked.select(

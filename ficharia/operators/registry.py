@@ -122,6 +122,22 @@ def bulk_load(raw_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return registry_rows_of(accepted), load_rejects(checked, accepted)
 
 
+def applicants_without_record(checked: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per e-mail address of which no request was accepted: how many came, why they were refused, and the latest one.
+
+    Addresses are compared trimmed and in lower case; requests without one are left out.
+    """
+    sent = checked.join(accepted.select(*KEY, F.lit(True).alias("_accepted")), KEY, "left").select(
+        F.lower(T.js_trim("_l_email")).alias("email"), "_accepted", F.coalesce("reason", F.lit("duplicate_cpf")).alias("reason"), *ARRIVAL,
+        T.full_name("_l_nome", "_l_sobrenome").alias("nome_completo"), T.js_trim("_l_telefone").alias("telefone"))
+    latest = F.max(F.struct(*ARRIVAL, "nome_completo", "telefone"))
+    return (sent.filter(F.col("email") != "").groupBy("email")
+                .agg(F.count(F.lit(1)).alias("requests"), F.array_sort(F.collect_set("reason")).alias("reasons"), latest.alias("_last"),
+                     F.max("_accepted").alias("_accepted"))
+                .filter(F.col("_accepted").isNull())
+                .select("email", "requests", "reasons", "_last.source_file", "_last.line_no", "_last.nome_completo", "_last.telefone"))
+
+
 def registry_rows_of(accepted: DataFrame) -> DataFrame:
     """Accepted requests as registry rows: ids 1..N in arrival order, newest at row 0."""
     return accepted.select(

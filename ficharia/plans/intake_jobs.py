@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ficharia.functions import text as TX
 from ficharia.operators import intake as IN
 from ficharia.operators import mailmerge as M
-from ficharia.plans.registry_jobs import _registry
+from ficharia.plans.registry_jobs import _registry, load_into_empty_registry
 from ficharia.session import read_table, run_dir
 from ficharia.sinks.handover import hand_over
 
@@ -55,8 +55,10 @@ class Mailbox:
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    """One request per distinct Message-ID, from its earliest stored copy."""
-    box = Mailbox(spark, base)
+    """One request per distinct Message-ID, from its earliest stored copy; malformed messages go to the quarantine."""
+    out = run_dir(spark, "read_messages")
+    box = Mailbox(spark, base, out)
+    IN.malformed_messages(box.parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return box.requests.select("request_id", "path", "received_at", "sender", "subject", "body",
                                "attachment_count")
 
@@ -139,19 +141,22 @@ def forwards(spark: SparkSession, base: str) -> DataFrame:
     box = Mailbox(spark, base, out)
     manifest = IN.forward_valid(box.checked, box.docs)
     manifest.write.mode("overwrite").parquet(f"{out}/forwarded_manifest")
+    hand_over(complete_files(box), out)
     return spark.read.parquet(f"{out}/forwarded_manifest")
 
 
+def complete_files(box: Mailbox) -> DataFrame:
+    """Every attachment, with its bytes, of the requests that are complete."""
+    content = IN.kept_attachments(box.parsed, box.requests, with_content=True).select("request_id", "attachment_no", "content")
+    return box.docs.join(box.checked.filter("complete").select("request_id"), "request_id").join(content, ["request_id", "attachment_no"])
+
+
 def forwarded_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The files of every complete request, handed to the next desk's folder and read back from there.
 
     ``root`` is the folder that runs share; a run adds only files that are not there yet.
     """
-    box = Mailbox(spark, base)
-    complete = box.checked.filter("complete").select("request_id")
-    content = IN.kept_attachments(box.parsed, box.requests, with_content=True).select("request_id", "attachment_no", "content")
-    files = box.docs.join(complete, "request_id").join(content, ["request_id", "attachment_no"])
-    return hand_over(files, root or run_dir(spark, "forwarded_files"))
+    return hand_over(complete_files(Mailbox(spark, base)), root or run_dir(spark, "forwarded_files"))
 
 
 def outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -160,6 +165,19 @@ def outcomes(spark: SparkSession, base: str) -> DataFrame:
     return IN.request_outcomes(box.checked, read_table(spark, base, "forward_receipts"))
 
 
+def receipt_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """The next desk's confirmations that cannot be right, with the desks that sent them."""
+    return IN.receipt_mismatches(Mailbox(spark, base).checked, read_table(spark, base, "forward_receipts"))
+
+
+def onboarding_progress(spark: SparkSession, base: str) -> DataFrame:
+    """How far the document request of every newly registered customer has come, and what is still missing."""
+    box = Mailbox(spark, base)
+    customers, _ = load_into_empty_registry(spark, base)
+    outcome = IN.request_outcomes(box.checked, read_table(spark, base, "forward_receipts"))
+    return IN.onboarding_progress(customers, box.checked, outcome, list(box.required))
+
+
 def reply_messages(box: Mailbox, templates: dict[str, dict]) -> DataFrame:
     """Drafted replies as outbox messages, with unusable recipients reported."""
     drafted = IN.customer_replies(box.checked, box.required, templates)

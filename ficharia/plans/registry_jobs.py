@@ -121,6 +121,12 @@ def load_into_empty_registry(spark: SparkSession, base: str,
     return loaded, spark.read.parquet(f"{out}/rejects")
 
 
+def applicants_without_record(spark: SparkSession, base: str) -> DataFrame:
+    """Applicants whose every request the bulk load refuses, with the reasons and how to reach them."""
+    checked = materialize(Q.checked_requests(_requests(spark, base)), "checked_requests")
+    return R.applicants_without_record(checked, R.accept_requests(checked))
+
+
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per CSV file, accepted requests and rejects per reason."""
     registry, rejects = R.bulk_load(_requests(spark, base))
