@@ -19,7 +19,9 @@ from ficharia.session import materialize, read_table, run_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENS = 512
 #: Digests of texts to encode are sent to every task up to this many; more are matched by a shuffle.
-SENT_DIGESTS = 500_000
+SENT_DIGESTS = 100_000
+#: One row in so many must have the same text for its count to be sent to every task.
+OFTEN = 1000
 #: Characters that the tokenizer gets at once. Longer texts are cut where it would part them anyway.
 STRETCH = 1 << 20
 _CUT = re.compile(r"(?<=[!-~])(?= )")
@@ -113,7 +115,12 @@ def count_tokens(docs: DataFrame, source: str, cache: str) -> DataFrame:
                                   ["digest", "n_tokens"])
 
     misses.mapInArrow(encode, "digest binary, n_tokens long").write.mode("append").parquet(f"{cache}/tokenizer={tokenizer}")
-    return rows.join(stored_counts(spark, cache, tokenizer), "digest").select("doc_id", "n_bytes", "n_tokens")
+    counts = stored_counts(spark, cache, tokenizer)
+    # Texts that make up more than a thousandth of all rows are fewer than a thousand; their counts go to every task.
+    often = rows.groupBy("digest").count().where(F.col("count") * OFTEN > rows.count()).select("digest")
+    often = materialize(counts.join(F.broadcast(often), "digest"), "frequent_texts")
+    rest = rows.join(F.broadcast(often), "digest", "left_anti").join(counts, "digest")
+    return rows.join(F.broadcast(often), "digest").unionByName(rest).select("doc_id", "n_bytes", "n_tokens")
 
 
 def counted_documents(spark: SparkSession, base: str) -> DataFrame:
