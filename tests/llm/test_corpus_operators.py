@@ -165,11 +165,11 @@ def test_nearest_vectors_equal_brute_force():
     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
     rows, terms = np.nonzero(dense)
     index = block_max_index(np.searchsorted(rows, np.arange(501)), terms, dense[rows, terms], 90)
-    for query in dense[:50]:
-        at = np.flatnonzero(query)
-        cosines = dense @ query
-        found, scores = nearest(index, at, query[at], 15)
-        assert scores == pytest.approx(np.sort(cosines)[::-1][:15]) and scores == pytest.approx(cosines[found])
+    queries = [(np.flatnonzero(query), query[query > 0].astype(np.float32)) for query in dense[:50]]
+    for k in (3, 15):
+        for query, (found, scores) in zip(dense, nearest(index, queries, k)):
+            cosines = dense @ query
+            assert scores == pytest.approx(np.sort(cosines)[::-1][:k], abs=1e-6) and scores == pytest.approx(cosines[found], abs=1e-6)
 
 
 def test_quality_keeps_good_texts_and_draws_a_sample(spark):
