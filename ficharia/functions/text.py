@@ -8,7 +8,9 @@ Catalyst can fold constants (for example a search query) at plan time.
 from __future__ import annotations
 
 import unicodedata
+from functools import cache
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,20 +29,11 @@ JS_WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
 )
 
-# Characters with the Unicode Diacritic property that folding removes:
-# below U+0370 these are U+005E, 0060, 00A8, 00AF, 00B4, 00B7-00B8,
-# 02B0-034E, 0350-0357 and 035D-0362; the combining-mark supplement blocks
-# U+1AB0-1ABD and U+1DC4-1DCF are added for decomposed input.
-DIACRITIC_RANGES = [
-    (0x005E, 0x005E), (0x0060, 0x0060), (0x00A8, 0x00A8), (0x00AF, 0x00AF),
-    (0x00B4, 0x00B4), (0x00B7, 0x00B8), (0x02B0, 0x034E), (0x0350, 0x0357),
-    (0x035D, 0x0362), (0x1AB0, 0x1ABD), (0x1DC4, 0x1DCF),
-]
-
-DIACRITIC_CLASS = "[" + "".join(
-    rf"\x{{{a:04X}}}" if a == b else rf"\x{{{a:04X}}}-\x{{{b:04X}}}"
-    for a, b in DIACRITIC_RANGES
-) + "]"
+# A Hangul syllable is written with the letters of its number: 21 vowels for
+# each of 19 first consonants, and 28 endings (the first is none) for each vowel.
+HANGUL_FIRST = "".join(map(chr, range(0x1100, 0x1113)))
+HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+HANGUL_ENDINGS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
 # The registry's loose e-mail rule: no white space or '@' in the three parts.
 _EMAIL_PART = rf"[^{JS_WHITESPACE_CLASS}@]+"
@@ -60,32 +53,30 @@ STATUS_SEVERITY = {"ATIVO": "ok", "PENDENTE": "warn", "BLOQUEADO": "bad"}
 FORM_STATUSES = ["ATIVO", "PENDENTE", "BLOQUEADO"]
 
 
-def _is_diacritic(ch: str) -> bool:
-    cp = ord(ch)
-    return any(a <= cp <= b for a, b in DIACRITIC_RANGES)
+@cache
+def fold_tables() -> tuple[str, str, dict[str, str]]:
+    """How characters fold: those with one counterpart, then those dropped; the counterparts; and those that become several.
 
-
-def _build_fold_map() -> tuple[str, str]:
-    """Precomposed letter -> base letter, derived from canonical decomposition.
-
-    Each character of the Latin, Greek and Cyrillic blocks whose NFD form,
-    with diacritics dropped, is a single different character is mapped to
-    it. Standalone combining marks are removed separately.
+    Taken from the Unicode tables: canonical decomposition without the
+    characters that have the Diacritic property. Ideographs and Hangul syllables
+    from U+3400 to U+F8FF are left out, as is all from U+30000 on, where none has
+    a table entry.
     """
-    src, dst = [], []
-    for cp in list(range(0x00C0, 0x0530)) + list(range(0x1E00, 0x2000)):
-        ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        if decomposed == ch:
+    chars = "".join(map(chr, [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x30000)]))
+    dropped = set(regex.findall(r"\p{Diacritic}", chars))
+    single, several = {}, {}
+    for ch in chars:
+        plain = unicodedata.normalize("NFD", ch)
+        if plain == ch:
             continue
-        stripped = "".join(c for c in decomposed if not _is_diacritic(c))
-        if len(stripped) == 1 and stripped != ch:
-            src.append(ch)
-            dst.append(stripped)
-    return "".join(src), "".join(dst)
-
-
-FOLD_FROM, FOLD_TO = _build_fold_map()
+        plain = "".join(c for c in plain if c not in dropped)
+        if not plain:
+            dropped.add(ch)
+        elif len(plain) > 1:
+            several[ch] = plain
+        elif ch not in dropped:
+            single[ch] = plain
+    return "".join(single) + "".join(sorted(dropped)), "".join(single.values()), several
 
 
 def col_or_name(c: Column | str) -> Column:
@@ -159,17 +150,30 @@ def clean_birth_date(c: Column | str) -> Column:
     return F.when(shaped & real, v).otherwise(F.lit(""))
 
 
+def _in_letters(c: Column) -> Column:
+    """A text whose Hangul syllables and two-part letters are written out, character by character."""
+    several = fold_tables()[2]
+    parts = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+
+    def written(ch: Column) -> Column:
+        at = F.ascii(ch) - 0xAC00
+        syllable = F.concat(F.substring(F.lit(HANGUL_FIRST), F.floor(at / 588).cast("int") + 1, F.lit(1)),
+                            F.substring(F.lit(HANGUL_VOWELS), F.floor(at % 588 / 28).cast("int") + 1, F.lit(1)),
+                            F.when(at % 28 > 0, F.substring(F.lit(HANGUL_ENDINGS), at % 28, F.lit(1))).otherwise(""))
+        return F.when(ch.between("\uac00", "\ud7a3"), syllable).otherwise(F.coalesce(F.element_at(parts, ch), ch))
+
+    return F.when(c.rlike("[\uac00-\ud7a3" + "".join(several) + "]"), F.array_join(F.transform(F.split(c, ""), written), "")).otherwise(c)
+
+
 def fold_text(c: Column | str) -> Column:
     """Accent- and case-blind search key: trim, lower-case, decompose, drop diacritics."""
-    lowered = F.lower(js_trim(blank_if_null(c)))
-    return F.regexp_replace(F.translate(lowered, FOLD_FROM, FOLD_TO), DIACRITIC_CLASS, "")
+    source, target, _ = fold_tables()
+    return F.translate(_in_letters(F.lower(js_trim(blank_if_null(c)))), source, target)
 
 
 def fold_python(text: str | None) -> str:
     """The same fold for a driver-side literal such as a search query."""
-    s = (text or "").strip(JS_WHITESPACE).lower()
-    s = unicodedata.normalize("NFD", s)
-    return "".join(ch for ch in s if not _is_diacritic(ch))
+    return regex.sub(r"\p{Diacritic}", "", unicodedata.normalize("NFD", (text or "").strip(JS_WHITESPACE).lower()))
 
 
 def html_escape(c: Column | str) -> Column:

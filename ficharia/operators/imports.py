@@ -90,10 +90,21 @@ def _js_number_text(v: Column) -> Column:
     """
     dbl = F.try_variant_get(v, "$", "double")
     size = F.abs(dbl)
-    short = F.format_string("%.15e", size)
-    shown = F.when(short.try_cast("double") == size, short).otherwise(F.format_string("%.16e", size))
-    digits = F.regexp_replace(F.concat(F.substring(shown, 1, 1), F.regexp_extract(shown, r"\.([0-9]+)", 1)), r"0+\z", "")
+    shown = F.format_string("%.16e", size)
+    every = F.concat(F.substring(shown, 1, 1), F.substring(shown, 3, 16)).try_cast("decimal(18,0)")
     power = F.regexp_extract(shown, "e([+-][0-9]+)", 1).try_cast("int")
+
+    def rounded(n: Column) -> Column:
+        """The number's first ``n`` digits, rounded, with zeros up to 17 of them (18 if 9.99 became 10)."""
+        unit = F.pow(F.lit(10.0), 17 - n).cast("decimal(18,0)")
+        return (F.floor((every + F.floor(unit / 2)) / unit) * unit).cast("decimal(18,0)")
+
+    # The runtime's own text of a double is not always the shortest, so fewer digits are tried first.
+    fewest = F.get(F.filter(F.transform(F.sequence(F.lit(1), F.lit(17)), rounded), lambda d: F.concat(
+        d.cast("string"), F.lit("e"), (power - 16).cast("string")).try_cast("double") == size), F.lit(0))
+    all_digits = F.coalesce(fewest, every).cast("string")
+    power = power + F.length(all_digits) - 17
+    digits = F.regexp_replace(all_digits, r"0+\z", "")
     n = F.length(digits)
     exponent_form = F.concat(F.substring(digits, 1, 1), F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), n))).otherwise(""),
                              F.when(power > 0, "e+").otherwise("e"), power.cast("string"))
@@ -101,7 +112,8 @@ def _js_number_text(v: Column) -> Column:
              .when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
              .when(n <= power + 1, F.rpad(digits, power + 1, "0"))
              .otherwise(F.concat(digits.substr(F.lit(1), power + 1), F.lit("."), digits.substr(power + 2, n))))
-    return F.coalesce(F.concat(F.when(dbl < 0, "-").otherwise(""), text), dbl.cast("string"))
+    text = F.concat(F.when(dbl < 0, "-").otherwise(""), text)
+    return F.when((size < 1e15) & (dbl == F.floor(dbl)), dbl.try_cast("bigint").cast("string")).otherwise(F.coalesce(text, dbl.cast("string")))
 
 
 def field_text(v: Column, t: Column) -> Column:

@@ -98,7 +98,7 @@ def test_numbers_as_javascript_writes_them(spark):
     # Made-up values: JSON number and its text in JavaScript.
     cases = [("0.0000001", "1e-7"), ("1.2345678901234567e-5", "0.000012345678901234568"), ("0.000001", "0.000001"),
              ("9007199254740993", "9007199254740992"), ("0.1234567890123456789", "0.12345678901234568"),
-             ("1e21", "1e+21"), ("-1.5e300", "-1.5e+300"), ("123456789012345680000", "123456789012345680000"),
+             ("1e21", "1e+21"), ("1e23", "1e+23"), ("5e-324", "5e-324"), ("-1.5e300", "-1.5e+300"), ("123456789012345680000", "123456789012345680000"),
              ("1.50", "1.5"), ("-12.25", "-12.25"), ("1e2", "100"), ("5.684341886080802e-14", "5.684341886080802e-14")]
     body = "[" + ",".join(f'{{"observacao": {number}}}' for number, _ in cases) + "]"
     got = {r["ordinal"]: r["observacao"] for r in I.coerce_fields(I.elements(files(spark, body))).collect()}

@@ -99,6 +99,16 @@ def test_json_export_reads_back(spark, small):
     assert json.loads(first["record"]) == rows[0]
 
 
+def test_export_parts_keep_to_their_size(spark, small):
+    # The registry's rows, some with long notes made up for the test.
+    reg = registry(spark, small).withColumn("observacao", F.expr("repeat('é', IF(pos % 7 = 0, 900, 5))"))
+    path, _ = exports.export_json(reg, run_dir(spark, "test_export"), chunk_rows=60, part_bytes=8000)
+    parts = sorted(glob.glob(path.replace("file:", "") + "/part=*/*.txt"))
+    assert max(map(os.path.getsize, parts)) <= 8000
+    ids = [obj["id"] for p in parts for obj in json.load(open(p, encoding="utf-8"))]
+    assert ids == [r["id"] for r in sorted(reg.select("pos", "id").collect())]
+
+
 def test_csv_line_quoting(spark):
     df = spark.createDataFrame([(1, 5, 'a;b', 'say "hi"', "", "x\ny", "e", "t", "n", "S", "r,1", "ok")],
                                "pos long, id long, nome string, sobrenome string, nome_completo string, "
