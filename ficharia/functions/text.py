@@ -162,13 +162,16 @@ def _in_letters(c: Column) -> Column:
                             F.when(at % 28 > 0, F.substring(F.lit(HANGUL_ENDINGS), at % 28, F.lit(1))).otherwise(""))
         return F.when(ch.between("\uac00", "\ud7a3"), syllable).otherwise(F.coalesce(F.element_at(parts, ch), ch))
 
-    return F.when(c.rlike("[\uac00-\ud7a3" + "".join(several) + "]"), F.array_join(F.transform(F.split(c, ""), written), "")).otherwise(c)
+    # One range is quick to test; Latin, Greek and Cyrillic letters lie below the first that becomes several.
+    return F.when(c.rlike(f"[^\\x00-{chr(ord(min(several)) - 1)}]"), F.array_join(F.transform(F.split(c, ""), written), "")).otherwise(c)
 
 
 def fold_text(c: Column | str) -> Column:
     """Accent- and case-blind search key: trim, lower-case, decompose, drop diacritics."""
     source, target, _ = fold_tables()
-    return F.translate(_in_letters(F.lower(js_trim(blank_if_null(c)))), source, target)
+    lowered = F.lower(js_trim(blank_if_null(c)))
+    # Most texts hold none of the characters that fold: in ASCII these are ^ and ` alone.
+    return F.when(lowered.rlike(r"[^\x00-\x5D\x5F\x61-\x7F]"), F.translate(_in_letters(lowered), source, target)).otherwise(lowered)
 
 
 def fold_python(text: str | None) -> str:
