@@ -71,7 +71,10 @@ def pack_sequences(encoded: DataFrame, end_token: int, length: int = SEQUENCE_TO
 
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("token_ids").to_pylist()):
-                own = np.append(np.frombuffer(text, "<u4"), end_token).astype("<u2")
+                own = np.append(np.frombuffer(text, "<u4"), end_token)
+                if own.max() > 0xFFFF:
+                    raise ValueError(f"token id {own.max()} does not fit into 16 bits")
+                own = own.astype("<u2")
                 ids.append(doc), sizes.append(len(own)), tokens.append(own)
                 pending += len(own)
                 if pending >= 1000 * length:

@@ -279,15 +279,20 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = F
     docs = docs.drop("token_ids", "n_tokens", "decoded")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields) + ", token_ids binary, n_tokens long"
 
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+
     def encode(batches):
-        encoder = Encoder(vocabulary)
+        held = shared.value
+        if "encoder" not in held:  # one per worker, so that later tasks know the words that earlier ones met
+            held["encoder"] = Encoder(held["vocabulary"])
+        encoder = held["encoder"]
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 ids = encoder.encode(batch.column("text").to_pylist())
                 out = batch.append_column("token_ids", pa.array(ids, pa.binary())).append_column(
                     "n_tokens", pa.array([len(i) // 4 for i in ids], pa.int64()))
-                yield out.append_column("decoded", pa.array([decode(vocabulary, i) for i in ids])) if with_decoded else out
+                yield out.append_column("decoded", pa.array([decode(encoder.vocabulary, i) for i in ids])) if with_decoded else out
 
     return docs.mapInArrow(encode, schema + ", decoded string" * with_decoded)
 

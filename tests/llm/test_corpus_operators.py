@@ -125,6 +125,12 @@ def test_shards_hold_every_token_once_and_resume(spark, docs, vocabulary):
     assert stored[49407] >= len(DOCS)
 
 
+def test_shards_refuse_ids_above_16_bits(spark):
+    wide = spark.createDataFrame([(1, bytearray(np.array([5, 70_000], "<u4").tobytes()))], "doc_id long, token_ids binary")
+    with pytest.raises(Exception, match="70000 does not fit"):
+        pack_sequences(wide, 1, 64).collect()
+
+
 def test_base_score_equals_counting(spark, docs):
     rows = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 3 = 0, false) AS held_out")
     counts = collections.Counter()
