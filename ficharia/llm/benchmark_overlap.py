@@ -89,7 +89,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     leaking = docs.select(key.alias("doc"), "text").join(found.select("doc").distinct(), "doc", "left_semi").dropDuplicates(
         ["doc"])
     leaking = with_column(leaking, "words", words(F.col("text"))).drop("text")
-    shift = F.filter(F.sequence(F.lit(0), F.col("reach")), lambda d: (d <= F.col("at")) & (d <= F.col("item_at")) & (
+    # A window must lie whole inside the item: slices stop at the end of both texts, so shorter endings would seem equal.
+    inside = lambda d: (d <= F.col("at")) & (d <= F.col("item_at")) & (F.col("item_at") - d + F.col("span") <= F.size("item_words"))
+    shift = F.filter(F.sequence(F.lit(0), F.col("reach")), lambda d: inside(d) & (
         F.slice("words", F.col("at") - d + 1, F.col("span")) == F.slice("item_words", F.col("item_at") - d + 1, F.col("span"))))
     spans_found = (named.join(leaking, "doc").select("doc", "item", "ids", "span", "at", F.explode(shift).alias("d"))
                    .select("doc", "item", "ids", (F.col("at") - F.col("d")).alias("start"), "span"))
