@@ -88,7 +88,8 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
 
     Alternates two steps until nothing changes: larger neighbours move to a
     node's smallest neighbour, then smaller ones do. Every step is a grouped
-    minimum and a join salted against nodes with very many links.
+    minimum and a join salted against nodes with very many links. Both sides
+    grow with the links, so neither is ever sent through the driver.
     """
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
@@ -97,7 +98,7 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
         least = df.groupBy(key).agg(F.min(value).alias("least"))
         spread = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = df.withColumn("salt", F.pmod(F.hash(value), F.lit(SALTS)))
-        return salted.join(spread, [key, "salt"]), least
+        return salted.join(spread.hint("merge"), [key, "salt"]), least
 
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                         .distinct(), job)

@@ -93,10 +93,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     values = sets.select("doc_id", F.posexplode("signature").alias("place", "value")).select(
         "doc_id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("value").cast("long")).alias("posting"))
     shared = values.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = (values.join(shared, "posting").groupBy("doc_id")
+    ranked = (values.join(shared.hint("merge"), "posting").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(F.struct("n", "posting"))).alias("postings"))
               .where(F.size("postings") >= MIN_MATCHES))
-    posted = (ranked.join(sets.select("doc_id", "code"), "doc_id")
+    posted = (ranked.join(sets.select("doc_id", "code").hint("merge"), "doc_id")
               .select("doc_id", "code", F.explode(F.slice("postings", F.lit(1), F.size("postings") - MIN_MATCHES + 1)).alias("p"))
               .select("doc_id", "code", "p.posting", F.ceil(F.col("p.n") / BLOCK_ROWS).cast("int").alias("blocks")))
 
@@ -197,21 +197,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links reach, ``kept`` marks it. Texts that are null or have no words link
     with nothing. Rows that repeat a doc_id are each judged by their own text. A
     row without doc_id is kept, has no component and links with nothing. Other columns of
-    ``docs`` are ignored; an empty table gives an empty result.
+    ``docs`` are ignored; an empty table gives an empty result. Tables that grow
+    with the documents are joined by sorting, which needs no copy in the driver.
     """
     sketches = materialize(sketch_documents(docs), "near-duplicates")
     classes = materialize(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
                           .agg(F.min(F.struct("doc_id", "n_shingles", "signature", "code")).alias("s"))
                           .select("set_key", "s.*"), "near-duplicates")
     groups = connected_components(candidate_links(classes)).withColumnRenamed("node", "doc_id")
-    sizes = groups.join(classes.select("doc_id", "n_shingles"), "doc_id").groupBy("component").agg(
+    sizes = groups.join(classes.select("doc_id", "n_shingles").hint("merge"), "doc_id").groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / SET_BLOCK_ROWS, F.sum("n_shingles") * 8 / BLOCK_BYTES)).cast("int").alias("blocks"))
-    dealt = materialize(groups.join(sizes, "component").select("doc_id", "component", "blocks"), "near-duplicates")
+    dealt = materialize(groups.join(sizes.hint("merge"), "component").select("doc_id", "component", "blocks"), "near-duplicates")
     found = connected_components(confirmed_links(docs, dealt)).withColumnRenamed("node", "doc_id")
-    named = materialize(classes.select("set_key", "doc_id").join(found, "doc_id", "left")
+    named = materialize(classes.select("set_key", "doc_id").join(found.hint("merge"), "doc_id", "left")
                         .select("set_key", F.coalesce("component", "doc_id").alias("component")), "near-duplicates")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left")
+    return (sketches.select("doc_id", "text_key", "n_shingles", "set_key").join(named.hint("merge"), "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
             .select("doc_id", "n_shingles", "component_id", "kept", "text_key"))
