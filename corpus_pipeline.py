@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ficharia.llm.benchmark_overlap import benchmark_overlap
@@ -51,10 +51,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group stays, once even if its row is repeated; rows without doc_id stay."""
     others = near_duplicates(docs).where("NOT kept").select("doc_id", "text_key").distinct()
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     left = docs.withColumn("text_key", F.xxhash64("text")).join(others.hint("merge"), ["doc_id", "text_key"], "left_anti")
-    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(again)
+    # The join has brought equal rows together, so numbering them moves no text again.
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("text_key"))
+    return left.withColumn("copy", copy).where("copy = 1 OR doc_id IS NULL")
 
 
 @keeps_columns

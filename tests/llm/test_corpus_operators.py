@@ -100,7 +100,7 @@ def test_benchmark_overlap_marks_shared_words(spark, docs):
 
 def test_an_item_s_last_words_alone_are_no_shared_passage(spark):
     items = [(i, text(15)) for i in range(30)]  # made up, as are the documents that end like them
-    endings = [(i, text(12) + " " + " ".join(t.split()[-9:])) for i, t in items]
+    endings = [(i, text(12) + " then " + " ".join(t.split()[-9:])) for i, t in items]
     found = benchmark_overlap(spark.createDataFrame(endings, "doc_id long, text string"),
                               spark.createDataFrame(items, "item_id long, text string"))
     assert found.where("n_hit = 0 AND size(item_ids) = 0").count() == 30
