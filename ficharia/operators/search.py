@@ -94,7 +94,9 @@ def first_substring_hits(texts: DataFrame, queries: DataFrame) -> DataFrame:
     of each length that some query has, reduced to the smallest ``pos`` per
     substring (partial aggregation absorbs common substrings), then joined
     to the queries. Work is linear in text length times distinct query lengths.
-    A query folding to '' matches every row.
+    A query folding to '' matches every row. Distinct queries can be many more
+    than their stored size suggests, so they are joined by sorting and never
+    copied to the driver.
     """
     starts = (queries.filter(F.length("q") > 0)
                      .select(F.length("q").alias("len"), F.substring("q", 1, 1).alias("first"))
@@ -113,7 +115,7 @@ def first_substring_hits(texts: DataFrame, queries: DataFrame) -> DataFrame:
                                        F.substring("key", F.col("at"), F.lit(1))).isin(allowed))
                       .select("pos", F.substring("key", F.col("at"), F.col("len")).alias("q")))
         best = grams.groupBy("q").agg(F.min("pos").alias("pos"))
-        hits = queries.filter(F.length("q") > 0).join(best, "q").select("lookup", "pos")
+        hits = queries.filter(F.length("q") > 0).join(best.hint("merge"), "q").select("lookup", "pos")
     # A query that folds to '' matches every row, so its hit is the top row.
     top = texts.agg(F.min("pos").alias("pos")).filter(F.col("pos").isNotNull()).withColumn("_k", F.lit(0))
     empty = queries.filter(F.length("q") == 0).select("lookup", F.lit(0).alias("_k"))
@@ -127,6 +129,6 @@ def extract_by_cpf(reg: DataFrame, lookups: DataFrame) -> DataFrame:
     queries = lookups.select("lookup", T.fold_text("lookup").alias("q"))
     hits = first_substring_hits(texts, queries)
     rows = numbered.select("pos", "row_index", "id", *extracted_fields())
-    out = lookups.select("lookup").join(hits.join(rows, "pos"), "lookup", "left")
+    out = lookups.select("lookup").join(hits.join(rows.hint("merge"), "pos").hint("merge"), "lookup", "left")
     return out.select("lookup", F.col("row_index").isNotNull().alias("found"), "row_index",
                       *[F.coalesce(c, F.lit("")).alias(c) for c in FORM_FIELDS])
