@@ -5,6 +5,9 @@ from __future__ import annotations
 import base64
 import datetime as dt
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from ficharia.operators import intake as IN
 
 KEYWORDS = [(1, "ficha", "form"), (2, "rg", "photo_id"), (3, "cnh", "photo_id"),
@@ -112,3 +115,27 @@ def test_odd_messages_are_recorded_and_stop_nothing():
                              + inner + b"--b--\r\n")
     assert attached["malformed"] is None
     assert [a["filename"] for a in attached["attachments"]] == ["old.eml"]
+
+
+def test_plain_headers_read_as_the_standard_policy_reads_them():
+    # Made-up messages for the test.
+    from email.policy import default
+    policy = IN.mail_policy()
+    heads = ['text/plain; name=a.txt', 'image/png; name="a b.png"', 'image/png; name="=?utf-8?q?=C3=A1?="', 'x; name="1"; name="2"', "text"]
+    senders = ["a@x.test", "Ana Lima <A.b@x.test>", "=?utf-8?q?In=C3=AAs?= <i@x.test>", '"L, A" <a@x.test>, b@x.test', "<a..b@x.test>", "nobody"]
+    for head in heads:
+        for sender in senders:
+            raw = f"From: {sender}\r\nMessage-ID: <m@x>\r\nContent-Type: {head}\r\n\r\nhi\r\n".encode()
+            assert IN.parse_message(raw, policy) == IN.parse_message(raw, default)
+
+
+def test_stored_mail_is_spread_over_tasks_and_held_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(IN, "TASK_MESSAGES", 10)
+    raw = message("m1@x", [part('Content-Disposition: attachment; filename="a.pdf"', b"abc")])
+    mail = spark.range(400).selectExpr("cast(id AS string) AS path", "timestamp'2024-01-01' AS received_at").withColumn("content", F.lit(raw))
+    parsed = IN.parse_mail(mail.coalesce(1))
+    assert parsed.rdd.getNumPartitions() == 40
+    assert parsed.where("attachment_count = 1 AND contents[0] = X'616263'").count() == 400
+    assert "content" not in parsed.select("attachments").schema.simpleString()
+    batch = pa.RecordBatch.from_pylist([{"path": "a", "received_at": T0, "content": raw}] * 300)
+    assert max(b.num_rows for b in IN._parse_batches([batch])) <= IN.HELD_MESSAGES
