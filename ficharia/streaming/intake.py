@@ -28,9 +28,12 @@ def _done_ids(spark: SparkSession, results: str, batch_id: int) -> DataFrame | N
 
 def triage_micro_batch(mail: DataFrame, batch_id: int, root: str,
                        keywords: list[tuple[int, str, str]], required: dict[str, str],
-                       templates: dict[str, dict]) -> None:
-    """Triage one micro-batch of stored e-mails and write its outputs under its batch id."""
-    spark = mail.sparkSession
+                       templates: dict[str, dict], session: SparkSession | None = None) -> None:
+    """Triage one micro-batch of stored e-mails and write its outputs under its batch id.
+
+    Once parsed, the mail is read and triaged by ``session`` (default: that of ``mail``).
+    """
+    spark = session or mail.sparkSession
     parsed = IN.parse_mail(mail)
     parsed.write.mode("overwrite").parquet(f"{root}/parsed/batch_id={batch_id}")
     parsed = spark.read.parquet(f"{root}/parsed/batch_id={batch_id}")
@@ -56,8 +59,9 @@ def run_intake_stream(spark: SparkSession, mail: DataFrame, root: str,
                       keywords: list[tuple[int, str, str]], required: dict[str, str],
                       templates: dict[str, dict], available_now: bool = True):
     """Run triage over a streaming DataFrame ``(path, received_at, content)``."""
+    # The stream's own session would plan every shuffle with all its partitions, however little mail came.
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        triage_micro_batch(batch_df, batch_id, root, keywords, required, templates)
+        triage_micro_batch(batch_df, batch_id, root, keywords, required, templates, spark)
 
     writer = mail.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
