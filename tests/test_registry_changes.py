@@ -79,6 +79,16 @@ def test_edit_keeps_own_cpf_and_prepends_absent_ids(spark):
         10: "cpf_length", 11: "duplicate_cpf", 13: "duplicate_cpf", 15: "op"}
 
 
+def test_a_batch_is_worked_out_in_few_jobs(spark, small):
+    table = R.registry_schema_select(spark.read.parquet(os.path.join(small, "registry_rows.parquet")))
+    batch = spark.read.parquet(os.path.join(small, "registry_changes.parquet")).filter("batch_no = 1")
+    spark.sparkContext.setJobGroup("few-jobs", "one batch")
+    assert R.table_changes(table, R.distinct_changes(batch)).log.count() > 0
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
+
+
 @pytest.mark.parametrize("name", SETS)
 def test_extract_by_cpf_matches_first_hit(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
