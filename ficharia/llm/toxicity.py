@@ -48,7 +48,7 @@ def block_max_index(starts: np.ndarray, terms: np.ndarray, weights: np.ndarray,
     lists = np.searchsorted(terms, np.arange(n_terms + 1), sorter=order)
     postings = np.empty((len(terms), 2), np.int32)
     postings[:, 0] = np.repeat(np.arange(n, dtype=np.int32), np.diff(starts))[order]
-    postings[:, 1] = weights.astype(np.float32)[order].view(np.int32)
+    postings[:, 1] = weights.astype(np.float32, copy=False)[order].view(np.int32)
     common = np.flatnonzero(np.diff(lists) * COMMON > n)
     place = np.full(n_terms, -1)
     place[common] = np.arange(len(common))
@@ -210,14 +210,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, keep_columns: bool = False) ->
         """The examples' index; built once per worker, as it is many times larger than what is sent."""
         held = model.value
         if "index" not in held:
-            terms, weights = [], []
+            # Grown in place: thousands of small arrays and their copies took several times the index.
+            terms, weights, starts = bytearray(), bytearray(), [0]
             for packed in held["packed"]:
                 mine, n = np.frombuffer(zlib.decompress(packed), np.int32).reshape(2, -1)
-                terms.append(mine)
-                weights.append(unit_weights(n, held["weights"][mine]))
-            starts = np.cumsum([0, *map(len, terms)])
-            none = [np.zeros(0, np.int32)]
-            held["index"] = block_max_index(starts, np.concatenate(terms or none), np.concatenate(weights or none), n_terms)
+                terms += mine.tobytes()
+                weights += unit_weights(n, held["weights"][mine]).tobytes()
+                starts.append(len(terms) // 4)
+            held["index"] = block_max_index(np.array(starts), np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32), n_terms)
             del held["packed"]
         return held["index"]
 
