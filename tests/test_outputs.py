@@ -150,3 +150,10 @@ def test_csv_export_parses_back(spark, small):
         records += rows[1:]
     want = sorted(reg.collect(), key=lambda r: r["pos"])
     assert [[str(r["id"]), *[r[c] for c in R.REGISTRY_FIELDS]] for r in want] == records
+
+
+def test_encoding_moves_no_forms(spark):
+    forms = spark.range(3).selectExpr("'a.docx' AS filename", "array(named_struct('style', 'Normal', 'text', string(id))) AS paragraphs")
+    docs = M.build_docx(forms)
+    assert "Exchange" not in docs._jdf.queryExecution().executedPlan().toString()
+    assert len({bytes(r["docx"]) for r in docs.collect()}) == 3
