@@ -17,8 +17,10 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words(text: Column) -> Column:
     """Runs of digits, ASCII letters (lower-cased) and non-ASCII characters; null gives no words."""
-    split = F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return F.filter(split, lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    # ``translate`` looks up every character; in a text of ASCII alone ``lower`` does the same at once.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def with_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,8 +8,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ficharia.llm.benchmark_overlap import benchmark_overlap
+from ficharia.llm.benchmark_overlap import benchmark_overlap, words
 from ficharia.llm.common import connected_components
 from ficharia.llm.licenses import TEMPLATES, scan_licenses
 from ficharia.llm.near_duplicates import near_duplicates
@@ -237,3 +238,11 @@ def test_a_long_notice_hides_no_other(spark):
     got = {r["doc_id"]: set(r["labels"]) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all({"mit", label} <= got[i] for i, (label, _) in enumerate(notices))
     assert got[99] == {label for label, _ in notices}
+
+
+def test_benchmark_words_lower_only_ascii_letters(spark):
+    # Made-up texts, in ASCII alone and not.
+    texts = ["Don't PANIC, 42\n", "", None, " - ", "A\x00B\x7f", "AÇÚCAR e Pão Z9", "İSTANBUL É-1"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = [r["words"] for r in rows.select("i", words(F.col("text")).alias("words")).orderBy("i").collect()]
+    assert got == [["don", "t", "panic", "42"], [], [], [], ["a", "b"], ["aÇÚcar", "e", "pão", "z9"], ["İstanbul", "É", "1"]]
