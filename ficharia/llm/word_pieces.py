@@ -6,19 +6,24 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterable
-from itertools import chain
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ficharia.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Encoded words that a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Encoded words that a worker remembers; beyond it, it starts afresh.
+REMEMBERED_WORDS = 300_000
+#: Words that are encoded side by side, and bytes of text that a worker splits into words at a time.
+LEARNED_WORDS = 60_000
+SPLIT_BYTES = 3 << 20
 #: Symbols from which on a merge is applied to the whole word at once.
 LONG_WORD = 200
 _NEVER = 1 << 40
@@ -43,8 +48,9 @@ class Vocabulary:
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
-            self.source = file.read()
-        data = json.loads(self.source)
+            data = json.load(file)
+        # How texts are normalised and parted, without the tokens: all that workers need of the file itself.
+        self.rules = json.dumps(data | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}})
         names = data["model"]["vocab"] | {t["content"]: t["id"] for t in data["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.names = [""] * (max(names.values()) + 1)
@@ -64,14 +70,14 @@ class Vocabulary:
             self.left[made], self.right[made], self.rank[made] = names[a], names[b], rank
         self.pairs = np.sort(np.array([a * n + b for a, b in self.merges]))
         self.pair_rank, self.pair_made = np.array([self.merges[divmod(int(p), n)] for p in self.pairs]).T
-        self.greedy = {word: i for word, i in self.ids.items() if self.merge(word) == [i]}
-        self._spell_out()
+        self._spell_out({word: i for word, i in self.ids.items() if self.merge(word) == [i]})
+        self.ids = {word: i for word, i in self.ids.items() if len(word.removesuffix(_END)) < 2}  # merging starts from single characters
 
-    def _spell_out(self) -> None:
+    def _spell_out(self, greedy: dict[str, int]) -> None:
         """Tree of the tokens' spellings as sorted arrays: (node, next character) leads to a node, a node to its token."""
         steps: dict[int, int] = {}
         token_at = [-1]
-        for word, token in self.greedy.items():
+        for word, token in greedy.items():
             node = 0
             for c in word:
                 step = node * 512 + ord(c)
@@ -212,13 +218,13 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary, remembering the token ids of stretches between white space."""
+    """Encodes texts with a vocabulary, remembering the token ids of stretches between white space that were met repeatedly."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         from tokenizers import Tokenizer
 
         self.vocabulary, self.known = vocabulary, {}
-        self.rules = Tokenizer.from_str(vocabulary.source)
+        self.rules = Tokenizer.from_str(vocabulary.rules)
         self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
         self.symbols = _byte_symbols()
 
@@ -230,8 +236,8 @@ class Encoder:
     def stretches(self, text: str) -> list[str]:
         return [s for s in _SPACE.split(text) if s] if _ODD_SPACE.search(text) else text.split()
 
-    def learn(self, stretches: Iterable[str]) -> None:
-        """Encode stretches not met before, all at once."""
+    def learn(self, stretches: list[str]) -> dict[str, bytes]:
+        """Token ids of distinct stretches, worked out all at once."""
         plain, other = [], []
         for stretch in stretches:
             (plain if _PLAIN.fullmatch(stretch) else other).append(stretch)
@@ -239,9 +245,12 @@ class Encoder:
         normal = unicodedata.normalize("NFC", "\n".join(plain)).lower().split("\n") if plain else []
         words = [*map(_PIECES.findall, normal), *map(self.words, other)]
         distinct = dict.fromkeys(chain.from_iterable(words))
-        encoded = self.vocabulary.encode_words([w if w.endswith(_END) else w.encode().decode("latin-1") + _END for w in distinct])
-        tokens = dict(zip(distinct, encoded))
-        self.known.update((s, b"".join(map(tokens.__getitem__, ws))) for s, ws in zip(chain(plain, other), words))
+        # A word that stood alone before is known; one with the end mark is in byte characters and can't be looked up.
+        tokens = {w: self.known[w] for w in filter(self.known.__contains__, distinct) if not w.endswith(_END)}
+        fresh = list(filterfalse(tokens.__contains__, distinct))
+        tokens.update(zip(fresh, self.vocabulary.encode_words(
+            [w if w.endswith(_END) else (w if w.isascii() else w.encode().decode("latin-1")) + _END for w in fresh])))
+        return {s: tokens[ws[0]] if len(ws) == 1 else b"".join(map(tokens.__getitem__, ws)) for s, ws in zip(chain(plain, other), words)}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -252,10 +261,14 @@ class Encoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         marks = {name: np.array([i], "<u4").tobytes() for name, i in self.vocabulary.special.items()}
-        new = {s for parts in split for part in parts[::2] for s in part} - self.known.keys()
-        self.learn(new)
+        new = Counter(filterfalse(self.known.__contains__, chain.from_iterable(part for parts in split for part in parts[::2])))
+        stretches, once = list(new), [s for s, n in new.items() if n == 1]
+        for start in range(0, len(stretches), LEARNED_WORDS):
+            self.known.update(self.learn(stretches[start:start + LEARNED_WORDS]))
         for parts in split:
             out.append(b"".join(b"".join(map((marks if i % 2 else self.known).__getitem__, p)) for i, p in enumerate(parts)))
+        for stretch in once:  # most of these never come again
+            del self.known[stretch]
         return out
 
 
@@ -264,6 +277,15 @@ def decode(vocabulary: Vocabulary, ids: bytes) -> str:
     return " ".join(map(vocabulary.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def text_slices(batch: pa.RecordBatch, size: int = SPLIT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in slices of about ``size`` bytes of ``text``, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -287,8 +309,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = F
             held["encoder"] = Encoder(held["vocabulary"])
         encoder = held["encoder"]
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for batch in text_slices(whole):
                 ids = encoder.encode(batch.column("text").to_pylist())
                 out = batch.append_column("token_ids", pa.array(ids, pa.binary())).append_column(
                     "n_tokens", pa.array([len(i) // 4 for i in ids], pa.int64()))

@@ -7,6 +7,7 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from ficharia.llm.suffix_model import score_texts
 from ficharia.llm.toxicity import block_max_index, nearest, toxicity
 from ficharia.llm.training_shards import pack_sequences, permuted, read_from, write_shards
 from ficharia.llm.url_filter import judge_urls, train_url_model
-from ficharia.llm.word_pieces import Encoder, Vocabulary, decode, encode_texts, vocabulary_path
+from ficharia.llm.word_pieces import Encoder, Vocabulary, decode, encode_texts, text_slices, vocabulary_path
 from ficharia.session import materialize, run_dir
 
 RNG = np.random.default_rng(3)
@@ -246,3 +247,18 @@ def test_benchmark_words_lower_only_ascii_letters(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     got = [r["words"] for r in rows.select("i", words(F.col("text")).alias("words")).orderBy("i").collect()]
     assert got == [["don", "t", "panic", "42"], [], [], [], ["a", "b"], ["aÇÚcar", "e", "pão", "z9"], ["İstanbul", "É", "1"]]
+
+
+def test_encoder_holds_only_words_that_come_again(vocabulary):
+    encoder = Encoder(vocabulary)
+    first = encoder.encode(["again once", "again twice, twice,"])
+    assert set(encoder.known) == {"again", "twice,"}
+    assert encoder.encode(["again once", "again twice, twice,"]) == first
+
+
+def test_long_texts_are_split_into_words_a_few_at_a_time():
+    batch = pa.record_batch({"text": pa.array(["ab" * 4, None, "c" * 30, "", "d" * 3, "é" * 2])})
+    slices = list(text_slices(batch, 10))
+    assert pa.Table.from_batches(slices).column("text").to_pylist() == batch.column("text").to_pylist()
+    assert [s.num_rows for s in slices] == [2, 2, 2]
+    assert not list(text_slices(batch.slice(0, 0)))
